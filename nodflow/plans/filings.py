@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nodflow.operators import aggregates, marts, staging
+from nodflow.operators import aggregates, audits, marts, profiles, reports, staging
 from nodflow.sources.tables import read_table
 
 RAW_TABLE = "nod_feed"
@@ -84,3 +84,147 @@ def average_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_measure(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.round_measure_by_county(staged_filings(spark, data_dir))
+
+
+def weekly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.weekly_series(mart_county_week(spark, data_dir))
+
+
+def week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.week_over_week(mart_county_week(spark, data_dir))
+
+
+def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_cities(mart_city(spark, data_dir))
+
+
+def top_lenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_lenders(mart_lender(spark, data_dir))
+
+
+def lender_share_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.lender_share_by_county(mart_lender(spark, data_dir))
+
+
+def weekly_trend_slope(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.weekly_trend_slope(mart_county_week(spark, data_dir))
+
+
+def county_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.county_month_summary(staged_filings(spark, data_dir))
+
+
+def lender_week_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.lender_week_trend(staged_filings(spark, data_dir))
+
+
+def city_week_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.city_week_counts(staged_filings(spark, data_dir))
+
+
+def ltv_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.ltv_band_counts(staged_filings(spark, data_dir))
+
+
+def sale_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.sale_calendar(staged_filings(spark, data_dir))
+
+
+def loan_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.loan_vintage(staged_filings(spark, data_dir))
+
+
+def trustee_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.trustee_workload(staged_filings(spark, data_dir), reports.TRUSTEE_AS_OF)
+
+
+def geo_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.geo_grid_counts(staged_filings(spark, data_dir))
+
+
+def repeat_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.repeat_parcels(staged_filings(spark, data_dir))
+
+
+def property_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.property_profile(staged_filings(spark, data_dir))
+
+
+def ltv_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.ltv_quantiles(staged_filings(spark, data_dir))
+
+
+def approx_ltv_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.approx_ltv_quantiles(staged_filings(spark, data_dir))
+
+
+def approx_distinct_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.approx_distinct_parcels(staged_filings(spark, data_dir))
+
+
+def approx_top_lenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.approx_top_lenders(staged_filings(spark, data_dir))
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.column_profile(staged_filings(spark, data_dir))
+
+
+def county_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.county_code_audit(raw_rows(spark, data_dir))
+
+
+def city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.city_name_variants(staged_filings(spark, data_dir))
+
+
+def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.duplicate_documents(raw_rows(spark, data_dir))
+
+
+def late_filings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.late_filings_report(raw_rows(spark, data_dir))
+
+
+def ingest_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.ingest_lag_report(raw_rows(spark, data_dir))
+
+
+def date_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.date_parse_failures(raw_rows(spark, data_dir))
+
+
+def load_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.load_row_count(raw_rows(spark, data_dir))
+
+
+def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.mart_reconciliation(staged_filings(spark, data_dir))
+
+
+def parse_date_short(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.parse_date_short_values(raw_rows(spark, data_dir))
+
+
+def parse_date_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.parse_date_long_values(raw_rows(spark, data_dir))
+
+
+def parse_date_either(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.parse_date_either_values(raw_rows(spark, data_dir))
+
+
+def safe_int(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.safe_int_values(raw_rows(spark, data_dir))
+
+
+def safe_double(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.safe_double_values(raw_rows(spark, data_dir))
+
+
+def county_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.county_label_values(raw_rows(spark, data_dir))
+
+
+def week_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.week_start_values(staged_filings(spark, data_dir))
