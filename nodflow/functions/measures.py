@@ -19,16 +19,37 @@ def _exact(name: str) -> str:
     return f"try_cast(`{name}` AS {EXACT_TYPE})"
 
 
+def rounded_mean_expr(s: str, n: str) -> str:
+    """Spark SQL: the mean ``s / n`` of an exact six-decimal sum, rounded half away from zero to 2 places.
+
+    Computed as an integer division of ``s * 10^6 + n / 2 * 10^4`` by
+    ``n * 10^4``, so the result is exact however large ``n`` is; NULL when
+    ``n`` is 0.
+    """
+    return f"CAST(sign({s}) * ((abs({s}) * 1000000 + 5000 * {n}) div nullif(10000 * {n}, 0)) AS DOUBLE) / 100"
+
+
+def exact_sum_expr(name: str) -> str:
+    """Spark SQL aggregate: exact six-decimal sum of a column (DECIMAL(38,6))."""
+    return f"sum({_exact(name)})"
+
+
+def exact_count_expr(name: str) -> str:
+    """Spark SQL aggregate: number of values that take part in the exact sum."""
+    return f"count({_exact(name)})"
+
+
 def exact_mean(name: str) -> Column:
     """Aggregate: mean of a column, exact over six decimals, rounded half away from zero to 2 places.
 
     NULL when the group has no value.  Must be used inside ``agg``.
     """
-    s = f"sum({_exact(name)})"
-    n = f"count({_exact(name)})"
-    return F.expr(
-        f"CAST(sign({s}) * ((abs({s}) * 1000000 + 5000 * {n}) div nullif(10000 * {n}, 0)) AS DOUBLE) / 100"
-    )
+    return F.expr(rounded_mean_expr(exact_sum_expr(name), exact_count_expr(name)))
+
+
+def mean_from_parts(sum_col: str, count_col: str) -> Column:
+    """Rounded mean from stored exact-sum and count columns (no aggregation)."""
+    return F.expr(rounded_mean_expr(f"`{sum_col}`", f"`{count_col}`"))
 
 
 def exact_total(name: str) -> Column:
