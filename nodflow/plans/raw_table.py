@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from nodflow.operators.landing import accepted_records, validate_feed_files
 from nodflow.plans.storage import replace_table
-from nodflow.schema import FEED_FILE_PREFIX
+from nodflow.schema import FEED_FILE_GLOB, FEED_FILE_PREFIX
+from nodflow.sources.feed_lines import landed_lines
 from nodflow.sources.tables import RAW_COLUMNS
 
 
@@ -91,3 +92,25 @@ def daily_append(
     return load_append(accepted_records(lines), raw_dir, ingest_date or today)
 
 
+
+
+def scan_history(spark: SparkSession, root: str, name_glob: str = FEED_FILE_GLOB, strict: bool = False) -> DataFrame:
+    """Typed records of every feed file under ``root/<folder>/`` matching ``name_glob``.
+
+    Files with a bad data line are left out whole; with ``strict`` any such
+    file fails the scan instead.
+    """
+    lines = landed_lines(spark, root, name_glob)
+    if strict:
+        bad = validate_feed_files(lines).where(F.col("matches") & ~F.col("loadable")).limit(1).collect()
+        if bad:
+            raise ValueError(f"feed file {bad[0]['file_path']} has a bad line at {bad[0]['first_bad_line']}")
+    return accepted_records(lines)
+
+
+def scan_day(spark: SparkSession, root: str, folder: str, day: dt.date) -> DataFrame:
+    """Typed records of one drop folder's feed file for ``day``; a missing or bad file raises."""
+    path = day_file_path(folder, day)
+    lines = landed_lines(spark, root, path.rsplit("/", 1)[-1]).where(F.col("file_path") == path)
+    check_day_file(lines, path)
+    return accepted_records(lines)

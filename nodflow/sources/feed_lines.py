@@ -135,9 +135,13 @@ def relative_path(abs_path: Column, root: str) -> Column:
 
 
 def file_lines(text: Column) -> Column:
-    """The lines of a whole file's text, without a final empty line after a trailing newline."""
+    """The lines of a whole file's text; a trailing newline ends the last line, an empty file has none."""
     parts = F.split(text, "\n", -1)
-    return F.when(text.endswith("\n"), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
+    return (
+        F.when(text == "", F.array().cast("array<string>"))
+        .when(text.endswith("\n"), F.slice(parts, 1, F.size(parts) - 1))
+        .otherwise(parts)
+    )
 
 
 def split_files(files: DataFrame, root: str) -> DataFrame:
