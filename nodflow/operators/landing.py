@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nodflow.operators.joins import join_small
+from nodflow.operators.joins import join_small, spread_if_narrow
 from nodflow.sources.feed_lines import (
     bad_reason,
     feed_file_date,
@@ -42,7 +42,7 @@ def with_reasons(lines: DataFrame) -> DataFrame:
 
 def validate_feed_files(lines: DataFrame) -> DataFrame:
     """Per landed file: name match, data lines, bad lines, first bad line and whether it can load."""
-    flagged = lines.select(
+    flagged = spread_if_narrow(lines).select(
         "file_path",
         "line_no",
         ((F.col("line_no") > 1) & bad_reason(F.col("line")).isNotNull()).alias("bad"),
@@ -66,14 +66,15 @@ def validate_feed_files(lines: DataFrame) -> DataFrame:
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     """Every bad data line of files named like the feed, with its reason and text as stored."""
     return (
-        with_reasons(lines.where(matches_feed_name(F.col("file_path"))))
+        with_reasons(spread_if_narrow(lines.where(matches_feed_name(F.col("file_path")))))
         .where(F.col("reason").isNotNull())
         .select("file_path", "line_no", "reason", "line")
     )
 
 
-def accepted_records(lines: DataFrame, max_broadcast_files: int = 2_000_000) -> DataFrame:
+def accepted_records(lines: DataFrame, max_broadcast_files: int = 200_000) -> DataFrame:
     """Typed records of every loadable file: source_file, file_line and the 109 feed fields."""
+    lines = spread_if_narrow(lines)
     verdicts = validate_feed_files(lines).where("loadable").select("file_path")
     data = lines.where((F.col("line_no") > 1) & matches_feed_name(F.col("file_path")))
     accepted = join_small(data, verdicts, "file_path", "left_semi", max_broadcast_files)

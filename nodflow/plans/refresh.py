@@ -34,6 +34,7 @@ from nodflow.plans.storage import (
     write_clustered,
     write_monthly,
 )
+from nodflow.session import shared_root
 from nodflow.sources.tables import read_raw
 
 MART_TABLES = {"county_week": "mart_county_week", "city": "mart_city", "lender": "mart_lender"}
@@ -70,6 +71,7 @@ def refresh_models(
     lost), then each is written as a new version.  Returns per-mart rows
     and nod_count totals of the stored versions.
     """
+    shared_root(spark)
     staged = publish_view(spark, list(raw_paths), view_name)
     rollup = mart_rollup(staged).checkpoint(eager=True)
     marts = split_rollup(rollup)
@@ -104,7 +106,7 @@ def daily_refresh(
     over the same raw locations to finish without appending again.
     """
     daily_append(spark, lines, folder, append_dir, day=day, ingest_date=ingest_date)
-    return refresh_models(spark, [*raw_paths, append_dir], warehouse)
+    return refresh_models(spark, list(dict.fromkeys([*raw_paths, append_dir])), warehouse)
 
 
 # Incremental weekly merge.
@@ -160,7 +162,7 @@ def incremental_week_upsert(
     append_dir: str,
     warehouse: str,
     ingest_date: dt.date | None = None,
-    max_broadcast_files: int = 2_000_000,
+    max_broadcast_files: int = 200_000,
 ) -> DataFrame:
     """Merge newly landed records into the stored weekly mart; returns the stored mart.
 
@@ -171,6 +173,7 @@ def incremental_week_upsert(
     is left as it was.  The result equals a full rebuild.
     """
     ingest_date = ingest_date or dt.datetime.now(dt.timezone.utc).date()
+    shared_root(spark)
     loaded_files = read_raw(spark, raw_paths).select(F.col("source_file").alias("file_path")).distinct()
     fresh = join_small(lines, loaded_files, "file_path", "left_anti", max_broadcast_files)
     records = accepted_records(fresh).checkpoint(eager=True)

@@ -28,7 +28,7 @@ RANGE_FROM = dt.date(2025, 1, 1)
 RANGE_TO = dt.date(2025, 6, 30)
 
 
-def pending_files(lines: DataFrame, raw: DataFrame, max_broadcast_files: int = 2_000_000) -> DataFrame:
+def pending_files(lines: DataFrame, raw: DataFrame, max_broadcast_files: int = 200_000) -> DataFrame:
     """Landed feed files that can load and are not in the raw table yet: path, folder, file date, data lines."""
     loaded = raw.select(F.col("source_file").alias("file_path")).distinct()
     verdicts = landing.validate_feed_files(lines).where("loadable")

@@ -22,8 +22,19 @@ from nodflow.schema import FEED_FIELDS, FEED_FILE_REGEX, FLOAT_FIELDS, feed_text
 
 LINE_COLUMNS = ("file_path", "line_no", "line")
 
-# Options of the CSV parser: doubled quotes escape; an unused NULL marker keeps '' apart from NULL.
-CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "nullValue": "\u0001", "mode": "PERMISSIVE"}
+# Field of the parsed struct holding the line when its field count is wrong.
+MALFORMED_FIELD = "_malformed_line"
+
+# Options of the CSV parser: doubled quotes escape; an unused NULL marker keeps '' apart from NULL;
+# a line with the wrong number of fields is kept whole in MALFORMED_FIELD.
+CSV_OPTIONS = {
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "\u0001",
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": MALFORMED_FIELD,
+}
 
 # A quoted field, with doubled quotes inside (written so it never backtracks deeply).
 QUOTED_FIELD = r'"[^"]*(?:""[^"]*)*"'
@@ -38,14 +49,15 @@ def record_text(line: Column) -> Column:
 
 
 def field_count(line: Column) -> Column:
-    """Number of comma separated fields of a line, quoted commas excluded."""
+    """Number of comma separated fields of a line, quoted commas excluded (a diagnostic)."""
     unquoted = F.regexp_replace(record_text(line), QUOTED_FIELD, "")
     return F.size(F.split(unquoted, ",", -1))
 
 
 def parse_record(line: Column) -> Column:
-    """The 109 fields of a line as text (a struct), by position."""
-    return F.from_csv(record_text(line), feed_text_schema().simpleString(), CSV_OPTIONS)
+    """The 109 fields of a line as text (a struct), by position, plus MALFORMED_FIELD."""
+    schema = feed_text_schema().add(MALFORMED_FIELD, "string")
+    return F.from_csv(record_text(line), schema.simpleString(), CSV_OPTIONS)
 
 
 def _is_number(text: Column) -> Column:
@@ -58,10 +70,9 @@ def _reason_of(line: Column, rec: Column) -> Column:
         v = rec.getField(f)
         cond = v.isNotNull() & (v != "") & ~_is_number(v)
         float_bad = cond if float_bad is None else (float_bad | cond)
-    return (
-        F.when(field_count(line) != len(FEED_FIELDS), F.lit(FIELD_COUNT_REASON))
-        .when(float_bad, F.lit(FLOAT_TEXT_REASON))
-    )
+    # The parser flags too few or too many fields; a blank line (one empty field) it skips.
+    wrong_count = rec.getField(MALFORMED_FIELD).isNotNull() | (record_text(line) == "")
+    return F.when(wrong_count, F.lit(FIELD_COUNT_REASON)).when(float_bad, F.lit(FLOAT_TEXT_REASON))
 
 
 def bad_reason(line: Column) -> Column:
