@@ -57,14 +57,18 @@ def safe_double_expr(x: str) -> str:
 
 
 def _mdy_expr(x: str, pattern: str, pivot: bool) -> str:
-    p = _lit(pattern)
-    year = f"try_cast(regexp_extract({x}, {p}, 3) AS INT)"
+    # One regular expression picks out the M/D/Y text; its parts come from a split.  No branch
+    # is conditional, so the shared parts are computed once per row.
+    mdy = pattern.replace("(", "").replace(")", "")
+    mdy = mdy.replace(r"^\s*", r"^\s*(").replace(r"\s*$", r")\s*$")
+    parts = f"split(regexp_extract({x}, {_lit(mdy)}, 1), '/')"
+    year = f"try_cast(try_element_at({parts}, 3) AS INT)"
     if pivot:
-        year = f"(CASE WHEN {year} <= {CENTURY_PIVOT} THEN {year} + 2000 ELSE {year} + 1900 END)"
-    iso = (f"concat(lpad(CAST({year} AS STRING), 4, '0'), '-', "
-           f"lpad(regexp_extract({x}, {p}, 1), 2, '0'), '-', "
-           f"lpad(regexp_extract({x}, {p}, 2), 2, '0'))")
-    return f"(CASE WHEN {year} >= 1 THEN try_to_date({iso}, 'yyyy-MM-dd') END)"
+        year = f"({year} + 1900 + 100 * CAST({year} <= {CENTURY_PIVOT} AS INT))"
+    iso = (f"concat(lpad(CAST(nullif({year}, 0) AS STRING), 4, '0'), '-', "
+           f"lpad(try_element_at({parts}, 1), 2, '0'), '-', "
+           f"lpad(try_element_at({parts}, 2), 2, '0'))")
+    return f"try_to_date({iso}, 'yyyy-MM-dd')"
 
 
 def parse_date_short_expr(x: str) -> str:

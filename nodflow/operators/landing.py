@@ -72,18 +72,22 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def file_records(lines: DataFrame) -> DataFrame:
+    """Typed records of the data lines of files already known to load whole."""
+    data = lines.where(F.col("line_no") > 1).withColumn("rec", parse_record(F.col("line")))
+    return data.select(
+        F.col("file_path").alias("source_file"),
+        F.col("line_no").alias("file_line"),
+        *typed_fields(F.col("rec")),
+    )
+
+
 def accepted_records(lines: DataFrame, max_broadcast_files: int = 200_000) -> DataFrame:
     """Typed records of every loadable file: source_file, file_line and the 109 feed fields."""
     lines = spread_if_narrow(lines)
     verdicts = validate_feed_files(lines).where("loadable").select("file_path")
     data = lines.where((F.col("line_no") > 1) & matches_feed_name(F.col("file_path")))
-    accepted = join_small(data, verdicts, "file_path", "left_semi", max_broadcast_files)
-    parsed = accepted.withColumn("rec", parse_record(F.col("line")))
-    return parsed.select(
-        F.col("file_path").alias("source_file"),
-        F.col("line_no").alias("file_line"),
-        *typed_fields(F.col("rec")),
-    )
+    return file_records(join_small(data, verdicts, "file_path", "left_semi", max_broadcast_files))
 
 
 def retention_report(landed: DataFrame, as_of, days: int = 90) -> DataFrame:

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from nodflow.operators import landing
+from nodflow.plans import storage
+from nodflow.session import run_folder
 from nodflow.sources.tables import read_table
 
 LINES_TABLE = "feed_lines"
@@ -26,7 +28,11 @@ def validate_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing.quarantine_bad_lines(landed_lines(spark, data_dir))
+    """Bad lines of landed feed files, written to a quarantine table and read back."""
+    root = f"{run_folder(spark, 'quarantine')}/quarantined_lines"
+    storage.replace_table(landing.quarantine_bad_lines(landed_lines(spark, data_dir)), root,
+                          sort_by=("file_path", "line_no"))
+    return storage.read_current(spark, root)
 
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from nodflow.operators.landing import accepted_records, validate_feed_files
+from nodflow.operators.landing import accepted_records, file_records, validate_feed_files
 from nodflow.plans.storage import replace_table
 from nodflow.schema import FEED_FILE_GLOB, FEED_FILE_PREFIX
 from nodflow.sources.feed_lines import landed_lines
@@ -89,7 +89,7 @@ def daily_append(
     path = day_file_path(folder, day)
     lines = lines.where(F.col("file_path") == path)
     check_day_file(lines, path)
-    return load_append(accepted_records(lines), raw_dir, ingest_date or today)
+    return load_append(file_records(lines), raw_dir, ingest_date or today)
 
 
 
@@ -113,4 +113,4 @@ def scan_day(spark: SparkSession, root: str, folder: str, day: dt.date) -> DataF
     path = day_file_path(folder, day)
     lines = landed_lines(spark, root, path.rsplit("/", 1)[-1]).where(F.col("file_path") == path)
     check_day_file(lines, path)
-    return accepted_records(lines)
+    return file_records(lines)
