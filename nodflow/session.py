@@ -30,16 +30,20 @@ def build_session(master: str = "local[*]", app_name: str = "nodflow", **conf: s
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared working folder: the session's checkpoint folder.
 
-    When the session names none (a local test), a fresh temporary folder is
-    made and set as the checkpoint folder.
+    On a cluster it must be set (``spark.checkpoint.dir``, on storage every
+    executor reaches).  Only a local-mode session with none set (a test on
+    one machine) gets a fresh temporary folder of its own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
-    folder = configured or tempfile.mkdtemp(prefix="nodflow-")
-    sc.setCheckpointDir(folder)
+    if configured is None:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
+        configured = tempfile.mkdtemp(prefix="nodflow-")
+    sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
 
 
