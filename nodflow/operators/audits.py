@@ -16,7 +16,6 @@ from nodflow.operators import marts
 from nodflow.operators.staging import (
     KEY_FILTER_EXPR,
     filter_city_present,
-    filter_dated,
     with_staged,
 )
 from nodflow.schema import FEED_FIELDS, FEED_FILE_REGEX
@@ -255,7 +254,8 @@ def county_label_values(raw: DataFrame) -> DataFrame:
 def week_start_values(staged: DataFrame) -> DataFrame:
     """Every distinct parsed recording date and the Sunday starting its week."""
     return (
-        filter_dated(staged).select("recording_date").distinct()
+        staged.select("recording_date").distinct()
+        .where(F.col("recording_date").isNotNull())
         .select("recording_date", P.week_start("recording_date").alias("week_start"))
     )
 

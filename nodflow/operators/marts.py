@@ -8,6 +8,11 @@ Counts are rows (repeats count).  Means and totals are exact over six
 decimals and rounded half away from zero to two places.  Each mart is one
 partial aggregate, one exchange and one final aggregate; partial
 aggregation collapses a hot county before the shuffle.
+
+Filters on a parsed date are applied to the grouped result: an undated row
+has no week, so it lands in the NULL-week group, which is dropped.
+Filtering before grouping would make Spark parse every date twice (once in
+the filter it pushes below the projection, once in the projection).
 """
 
 from __future__ import annotations
@@ -19,7 +24,6 @@ from nodflow.functions.measures import exact_mean, exact_mean_sql, exact_total,
 from nodflow.functions.parsing import week_start, week_start_sql
 from nodflow.operators.staging import (
     filter_city_present,
-    filter_dated,
     filter_lender_present,
     with_staged,
 )
@@ -33,14 +37,14 @@ LENDER_COLUMNS = ("county_name", "lender_name", "nod_count", "avg_loan_amt", "av
 def mart_county_week(staged: DataFrame) -> DataFrame:
     """Weekly filing counts and rounded means per county (weeks start on Sunday)."""
     return (
-        filter_dated(staged)
-        .groupBy(week_start("recording_date").alias("week_start"), "county_name")
+        staged.groupBy(week_start("recording_date").alias("week_start"), "county_name")
         .agg(
             F.count(F.lit(1)).alias("nod_count"),
             exact_mean("loan_amt").alias("avg_loan_amt"),
             exact_mean("ltv").alias("avg_ltv"),
             exact_mean("min_bid").alias("avg_min_bid"),
         )
+        .where(F.col("week_start").isNotNull())
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nodflow.functions.measures import exact_mean, exact_mean_sql
-from nodflow.operators.staging import filter_dated, filter_lender_present, with_staged
+from nodflow.operators.staging import filter_lender_present, with_staged
 from nodflow.schema import STAGED_SCHEMA_DDL
 
 QUANTILES: tuple[tuple[str, float], ...] = (("p25", 0.25), ("p50", 0.5), ("p75", 0.75), ("p90", 0.9))
@@ -55,12 +55,12 @@ def approx_ltv_quantiles(staged: DataFrame, accuracy: int = 10000) -> DataFrame:
 def approx_distinct_parcels(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Dated filings per county and month with a HyperLogLog++ estimate of distinct parcels."""
     return (
-        filter_dated(staged)
-        .groupBy("county_name", F.trunc("recording_date", "month").alias("month"))
+        staged.groupBy("county_name", F.trunc("recording_date", "month").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("nod_count"),
             F.approx_count_distinct("apn", rsd).cast("double").alias("approx_parcels"),
         )
+        .where(F.col("month").isNotNull())
     )
 
 

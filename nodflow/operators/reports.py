@@ -3,7 +3,8 @@
 Reports that read a mart work on its already aggregated rows (bounded by
 weeks x counties, cities or lenders), so their windows and sorts never see
 raw rows.  Reports over staged filings are single grouped aggregates with
-partial aggregation before the shuffle.
+partial aggregation before the shuffle; like the marts, they drop the
+NULL-date group after grouping rather than filtering parsed dates first.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from nodflow.functions.parsing import week_start, week_start_sql
 from nodflow.operators.marts import CITY_MART_SQL, COUNTY_WEEK_MART_SQL, LENDER_MART_SQL
 from nodflow.operators.staging import (
     filter_city_present,
-    filter_dated,
     filter_lender_present,
     with_staged,
 )
@@ -134,32 +134,34 @@ def weekly_trend_slope(weekly: DataFrame) -> DataFrame:
 def county_month_summary(staged: DataFrame) -> DataFrame:
     """Dated filings per county and month: rows, distinct parcels, rounded mean and total loan."""
     return (
-        filter_dated(staged)
-        .groupBy("county_name", F.trunc("recording_date", "month").alias("month"))
+        staged.groupBy("county_name", F.trunc("recording_date", "month").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("nod_count"),
             F.countDistinct("apn").alias("parcels"),
             exact_mean("loan_amt").alias("avg_loan_amt"),
             exact_total("loan_amt").alias("total_loan_amt"),
         )
+        .where(F.col("month").isNotNull())
     )
 
 
 def lender_week_trend(staged: DataFrame) -> DataFrame:
     """Dated filings per lender (across counties) and week, with rounded total loan."""
     return (
-        filter_lender_present(filter_dated(staged))
+        filter_lender_present(staged)
         .groupBy("lender_name", week_start("recording_date").alias("week_start"))
         .agg(F.count(F.lit(1)).alias("nod_count"), exact_total("loan_amt").alias("total_loan_amt"))
+        .where(F.col("week_start").isNotNull())
     )
 
 
 def city_week_counts(staged: DataFrame) -> DataFrame:
     """Dated filings per county, city and week."""
     return (
-        filter_city_present(filter_dated(staged))
+        filter_city_present(staged)
         .groupBy("county_name", "property_city", week_start("recording_date").alias("week_start"))
         .agg(F.count(F.lit(1)).alias("nod_count"))
+        .where(F.col("week_start").isNotNull())
     )
 
 
@@ -179,13 +181,13 @@ def ltv_band_counts(staged: DataFrame) -> DataFrame:
 def sale_calendar(staged: DataFrame) -> DataFrame:
     """Scheduled trustee sales per county and sale week, with the rounded total of known minimum bids."""
     return (
-        staged.where(F.col("sale_date").isNotNull())
-        .groupBy("county_name", week_start("sale_date").alias("sale_week"))
+        staged.groupBy("county_name", week_start("sale_date").alias("sale_week"))
         .agg(
             F.count(F.lit(1)).alias("sales"),
             F.count("min_bid").alias("with_min_bid"),
             exact_total("min_bid").alias("total_min_bid"),
         )
+        .where(F.col("sale_week").isNotNull())
     )
 
 

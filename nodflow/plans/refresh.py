@@ -25,7 +25,7 @@ from nodflow.operators.joins import join_small
 from nodflow.operators.landing import accepted_records
 from nodflow.operators.marts import COUNTY_WEEK_COLUMNS
 from nodflow.operators.rollup import mart_rollup, split_rollup
-from nodflow.operators.staging import filter_dated, publish_view, stage_filings
+from nodflow.operators.staging import publish_view, stage_filings
 from nodflow.plans.raw_table import daily_append, ingest_layout, load_append
 from nodflow.plans.storage import (
     current_version,
@@ -119,7 +119,8 @@ def county_week_state(staged: DataFrame) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("nod_count")]
     for m in MEASURES:
         aggs += [F.expr(exact_sum_expr(m)).alias(f"{m}_sum"), F.expr(exact_count_expr(m)).alias(f"{m}_n")]
-    return filter_dated(staged).groupBy(week_start("recording_date").alias("week_start"), "county_name").agg(*aggs)
+    grouped = staged.groupBy(week_start("recording_date").alias("week_start"), "county_name").agg(*aggs)
+    return grouped.where(F.col("week_start").isNotNull())
 
 
 def state_to_mart(state: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nodflow.functions.parsing import week_start
-from nodflow.operators.staging import filter_dated, stage_filings
+from nodflow.operators.staging import stage_filings
 from nodflow.plans.refresh import refresh_models
 from nodflow.plans.storage import read_current, replace_table
 from nodflow.sources.feed_lines import (
@@ -84,9 +84,10 @@ def weekly_counts(records: DataFrame, ingest_date: dt.date) -> DataFrame:
     """Dated staged filings per (week_start, county_name), from typed records."""
     raw = records.withColumn("ingest_date", F.lit(ingest_date)).select(*RAW_COLUMNS)
     return (
-        filter_dated(stage_filings(raw))
+        stage_filings(raw)
         .groupBy(week_start("recording_date").alias("week_start"), "county_name")
         .agg(F.count(F.lit(1)).alias("nod_count"))
+        .where(F.col("week_start").isNotNull())
     )
 
 
