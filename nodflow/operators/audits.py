@@ -70,12 +70,13 @@ def city_name_variants(staged: DataFrame) -> DataFrame:
 def record_fingerprint():
     """A 96-bit fingerprint of the 109 feed fields, NULL-aware and position-aware.
 
-    Fields are compared as text with a separate NULL mask, so NULL and ''
-    differ and a NULL cannot shift into a neighbouring field.
+    Spark's hashes skip NULL values, so an array of per-field NULL flags is
+    hashed with the fields: NULL and '' differ, and a NULL cannot shift into
+    a neighbouring field.
     """
-    texts = [F.coalesce(F.col(P.ref(f)).cast("string"), F.lit("")) for f in FEED_FIELDS]
-    mask = F.concat(*[F.when(F.col(P.ref(f)).isNull(), F.lit("1")).otherwise(F.lit("0")) for f in FEED_FIELDS])
-    return F.struct(F.xxhash64(*texts, mask).alias("h1"), F.hash(*texts, mask).alias("h2"))
+    fields = [F.col(P.ref(f)) for f in FEED_FIELDS]
+    nulls = F.array(*[c.isNull() for c in fields])
+    return F.struct(F.xxhash64(*fields, nulls).alias("h1"), F.hash(*fields, nulls).alias("h2"))
 
 
 def duplicate_documents(raw: DataFrame) -> DataFrame:
