@@ -16,14 +16,17 @@ LISTING_TABLE = "landed_files"
 
 
 def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed feed files as numbered text lines."""
     return read_table(spark, data_dir, LINES_TABLE).select("file_path", "line_no", "line")
 
 
 def file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: name, date, lines and data lines."""
     return landing.file_audit(landed_lines(spark, data_dir))
 
 
 def validate_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: whether it matches the feed's name and can load whole."""
     return landing.validate_feed_files(landed_lines(spark, data_dir))
 
 
@@ -36,9 +39,11 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed records of every landed feed file that loads whole."""
     return landing.accepted_records(landed_lines(spark, data_dir))
 
 
 def retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed objects old enough for the 90-day retention rule."""
     as_of = dt.date.fromisoformat(landing.RETENTION_AS_OF)
     return landing.retention_report(read_table(spark, data_dir, LISTING_TABLE), as_of)

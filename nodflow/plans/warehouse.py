@@ -51,6 +51,7 @@ def latest_pending_day(spark: SparkSession, data_dir: str) -> tuple[str, dt.date
 
 
 def publish_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish staged filings as the view `stg_filings` over the raw table."""
     return staging.publish_view(spark, [table_path(data_dir, RAW_TABLE)])
 
 
@@ -61,29 +62,34 @@ def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the city mart as a new version ordered by county, and read it back."""
     root = f"{run_folder(spark, 'write-clustered')}/mart_city"
     storage.write_clustered(marts.mart_city(staged_filings(spark, data_dir)), root)
     return storage.read_current(spark, root)
 
 
 def write_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the weekly mart partitioned by week_month, and read it back."""
     root = f"{run_folder(spark, 'write-monthly')}/mart_county_week"
     storage.write_monthly(marts.mart_county_week(staged_filings(spark, data_dir)), root)
     return storage.read_current(spark, root)
 
 
 def weekly_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the stored weekly mart for the first half of 2025, pruning other months."""
     root = f"{run_folder(spark, 'weekly-range')}/mart_county_week"
     storage.write_monthly(marts.mart_county_week(staged_filings(spark, data_dir)), root)
     return storage.read_weekly_range(spark, root, RANGE_FROM, RANGE_TO)
 
 
 def refresh_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish staging and rebuild all three marts; per-mart rows and totals."""
     warehouse = run_folder(spark, "refresh")
     return refresh.refresh_models(spark, [table_path(data_dir, RAW_TABLE)], warehouse)
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the newest waiting file, then rebuild everything; per-mart rows and totals."""
     folder, day = latest_pending_day(spark, data_dir)
     run = run_folder(spark, "daily")
     return refresh.daily_refresh(
@@ -115,10 +121,12 @@ def load_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted landed records stamped with the load day in raw-table order."""
     return raw_table.ingest_layout(landing.accepted_records(landed_lines(spark, data_dir)), LOAD_DAY)
 
 
 def incremental_week_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the weekly mart, merge newly landed records into it, read it back."""
     run = run_folder(spark, "upsert")
     raw_paths = [table_path(data_dir, RAW_TABLE)]
     refresh.build_week_state(spark, raw_paths, f"{run}/warehouse")
