@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nodflow.operators.joins import join_small, spread_if_narrow
+from nodflow.schema import FEED_FIELDS, FLOAT_FIELDS
 from nodflow.sources.feed_lines import (
     bad_reason,
     feed_file_date,
@@ -120,3 +121,60 @@ RETENTION_REPORT_SQL = (
     f"CAST(DATE '{RETENTION_AS_OF}' - CAST(timezone('UTC', landed_at) AS DATE) AS INTEGER) AS age_days, "
     f"DATE '{RETENTION_AS_OF}' - CAST(timezone('UTC', landed_at) AS DATE) >= 90 AS expired FROM landed_files"
 )
+
+
+def _landed_fields_sql() -> str:
+    # Each line split into raw field texts by a regular expression over the line plus a final comma.
+    number = "[+-]?(?:\\d+\\.?\\d*|\\.\\d+)(?:[eE][+-]?\\d+)?"
+    float_bad = " OR ".join(
+        f"(raw[{FEED_FIELDS.index(f) + 1}] NOT IN ('', '\"\"') AND NOT regexp_full_match("
+        f"{_unquote_sql(f'raw[{FEED_FIELDS.index(f) + 1}]')}, '\\s*{number}\\s*'))"
+        for f in FLOAT_FIELDS
+    )
+    return (
+        "SELECT file_path, line_no, line, raw, "
+        "regexp_full_match(regexp_extract(file_path, '[^/]*$'), 'RETRAN_NODs_\\d{4}-\\d{2}-\\d{2}\\.csv') AS matches, "
+        f"CASE WHEN line_no = 1 THEN NULL WHEN len(raw) <> {len(FEED_FIELDS)} THEN 'field_count' "
+        f"WHEN {float_bad} THEN 'float_text' END AS reason "
+        "FROM (SELECT file_path, line_no, line, regexp_extract_all(regexp_replace(line, '\\r$', '') || ',', "
+        "'(\"(?:[^\"]|\"\")*\"|[^,\"]*),', 1) AS raw FROM feed_lines)"
+    )
+
+
+def _unquote_sql(v: str) -> str:
+    return (f"(CASE WHEN {v} = '' THEN NULL WHEN starts_with({v}, '\"') "
+            f"THEN replace(substring({v}, 2, length({v}) - 2), '\"\"', '\"') ELSE {v} END)")
+
+
+# Reference SQL (DuckDB): landed lines split into fields, with each data line's bad-line reason.
+LANDED_FIELDS_SQL = _landed_fields_sql()
+
+VALIDATE_FEED_FILES_SQL = (
+    f"SELECT file_path, bool_or(matches) AS matches, count(*) FILTER (WHERE line_no > 1) AS data_lines, "
+    "count(reason) AS bad_lines, CAST(min(line_no) FILTER (WHERE reason IS NOT NULL) AS INTEGER) AS first_bad_line, "
+    f"bool_or(matches) AND count(reason) = 0 AS loadable FROM ({LANDED_FIELDS_SQL}) GROUP BY file_path"
+)
+
+QUARANTINE_BAD_LINES_SQL = (
+    f"SELECT file_path, line_no, reason, line FROM ({LANDED_FIELDS_SQL}) WHERE matches AND reason IS NOT NULL"
+)
+
+
+def _typed_sql() -> str:
+    cols = []
+    for i, f in enumerate(FEED_FIELDS, start=1):
+        text = _unquote_sql(f"raw[{i}]")
+        if f in FLOAT_FIELDS:
+            cols.append(f'try_cast(trim({text}) AS DOUBLE) AS "{f}"')
+        else:
+            cols.append(f'{text} AS "{f}"')
+    return ", ".join(cols)
+
+
+# Reference SQL (DuckDB): typed records of every landed feed file that loads whole.
+ACCEPTED_RECORDS_SQL = (
+    f"WITH f AS ({LANDED_FIELDS_SQL}), ok AS (SELECT file_path FROM f GROUP BY file_path "
+    "HAVING bool_or(matches) AND count(reason) = 0) "
+    f"SELECT file_path AS source_file, line_no AS file_line, {_typed_sql()} FROM f "
+    "WHERE line_no > 1 AND file_path IN (SELECT file_path FROM ok)"
+)

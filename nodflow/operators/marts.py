@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from nodflow.functions.measures import exact_mean, exact_mean_sql, exact_total, exact_total_sql
 from nodflow.functions.parsing import week_start, week_start_sql
 from nodflow.operators.staging import (
+    STAGED_FILINGS_SQL,
     filter_city_present,
     filter_lender_present,
     with_staged,
@@ -78,27 +79,52 @@ def mart_lender(staged: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the weekly mart over nod_feed.
-COUNTY_WEEK_MART_SQL = with_staged(
-    f"SELECT {week_start_sql('recording_date')} AS week_start, county_name, count(*) AS nod_count, "
-    f"{exact_mean_sql('loan_amt')} AS avg_loan_amt, {exact_mean_sql('ltv')} AS avg_ltv, "
-    f"{exact_mean_sql('min_bid')} AS avg_min_bid "
-    "FROM staged WHERE recording_date IS NOT NULL GROUP BY 1, 2"
-)
+def county_week_mart_sql(staged_sql: str = STAGED_FILINGS_SQL) -> str:
+    """Reference SQL (DuckDB) for the weekly mart over a staged relation."""
+    return with_staged(
+        f"SELECT {week_start_sql('recording_date')} AS week_start, county_name, count(*) AS nod_count, "
+        f"{exact_mean_sql('loan_amt')} AS avg_loan_amt, {exact_mean_sql('ltv')} AS avg_ltv, "
+        f"{exact_mean_sql('min_bid')} AS avg_min_bid "
+        "FROM staged WHERE recording_date IS NOT NULL GROUP BY 1, 2",
+        staged_sql,
+    )
 
-# Reference SQL (DuckDB) for the city mart over nod_feed.
-CITY_MART_SQL = with_staged(
-    "SELECT county_name, property_city, count(*) AS nod_count, "
-    f"{exact_mean_sql('loan_amt')} AS avg_loan_amt, {exact_mean_sql('ltv')} AS avg_ltv, "
-    f"{exact_mean_sql('min_bid')} AS avg_min_bid, "
-    "min(recording_date) AS first_nod_date, max(recording_date) AS last_nod_date "
-    "FROM staged WHERE property_city IS NOT NULL AND property_city <> '' GROUP BY 1, 2"
-)
 
-# Reference SQL (DuckDB) for the lender mart over nod_feed.
-LENDER_MART_SQL = with_staged(
-    "SELECT county_name, lender_name, count(*) AS nod_count, "
-    f"{exact_mean_sql('loan_amt')} AS avg_loan_amt, {exact_mean_sql('ltv')} AS avg_ltv, "
-    f"{exact_total_sql('loan_amt')} AS total_loan_amt "
-    "FROM staged WHERE lender_name IS NOT NULL AND lender_name <> '' GROUP BY 1, 2"
-)
+def city_mart_sql(staged_sql: str = STAGED_FILINGS_SQL) -> str:
+    """Reference SQL (DuckDB) for the city mart over a staged relation."""
+    return with_staged(
+        "SELECT county_name, property_city, count(*) AS nod_count, "
+        f"{exact_mean_sql('loan_amt')} AS avg_loan_amt, {exact_mean_sql('ltv')} AS avg_ltv, "
+        f"{exact_mean_sql('min_bid')} AS avg_min_bid, "
+        "min(recording_date) AS first_nod_date, max(recording_date) AS last_nod_date "
+        "FROM staged WHERE property_city IS NOT NULL AND property_city <> '' GROUP BY 1, 2",
+        staged_sql,
+    )
+
+
+def lender_mart_sql(staged_sql: str = STAGED_FILINGS_SQL) -> str:
+    """Reference SQL (DuckDB) for the lender mart over a staged relation."""
+    return with_staged(
+        "SELECT county_name, lender_name, count(*) AS nod_count, "
+        f"{exact_mean_sql('loan_amt')} AS avg_loan_amt, {exact_mean_sql('ltv')} AS avg_ltv, "
+        f"{exact_total_sql('loan_amt')} AS total_loan_amt "
+        "FROM staged WHERE lender_name IS NOT NULL AND lender_name <> '' GROUP BY 1, 2",
+        staged_sql,
+    )
+
+
+def mart_summary_sql(staged_sql: str = STAGED_FILINGS_SQL) -> str:
+    """Reference SQL (DuckDB): rows and nod_count total of each mart over a staged relation."""
+    parts = [("county_week", county_week_mart_sql(staged_sql)), ("city", city_mart_sql(staged_sql)),
+             ("lender", lender_mart_sql(staged_sql))]
+    return " UNION ALL ".join(
+        f"SELECT '{m}' AS mart, count(*) AS mart_rows, CAST(coalesce(sum(nod_count), 0) AS BIGINT) AS nod_total "
+        f"FROM ({sql})"
+        for m, sql in parts
+    )
+
+
+# Reference SQL (DuckDB) for the three marts over nod_feed.
+COUNTY_WEEK_MART_SQL = county_week_mart_sql()
+CITY_MART_SQL = city_mart_sql()
+LENDER_MART_SQL = lender_mart_sql()

@@ -107,7 +107,12 @@ def publish_view(spark: SparkSession, raw_paths: str | Sequence[str], view_name:
     return spark.table(P.ref(view_name))
 
 
-def _staged_sql() -> str:
+def staged_sql_over(source: str) -> str:
+    """Reference SQL (DuckDB) of staged filings over any relation with the raw fields."""
+    return _staged_sql(source)
+
+
+def _staged_sql(source: str = "nod_feed") -> str:
     select = []
     for raw_name, name in RENAMES:
         src = raw_name
@@ -124,7 +129,7 @@ def _staged_sql() -> str:
         select.append(f"{e} AS {name}")
         if name == "county":
             select.append(f"{P.county_label_sql(src)} AS county_name")
-    return "SELECT " + ", ".join(select) + " FROM nod_feed WHERE APN IS NOT NULL AND APN <> 'APN'"
+    return "SELECT " + ", ".join(select) + f" FROM {source} WHERE APN IS NOT NULL AND APN <> 'APN'"
 
 
 # Reference SQL (DuckDB) for the staged filings of the nod_feed raw table.
@@ -134,6 +139,14 @@ STAGED_FILINGS_SQL = _staged_sql()
 PROJECT_RENAME_SQL = "SELECT " + ", ".join(f'"{r}" AS {n}' for r, n in RENAMES) + " FROM nod_feed"
 
 
-def with_staged(body: str) -> str:
+def with_staged(body: str, staged_sql: str = STAGED_FILINGS_SQL) -> str:
     """Reference SQL with the staged filings available as ``staged``."""
-    return f"WITH staged AS ({STAGED_FILINGS_SQL}) {body}"
+    return f"WITH staged AS ({staged_sql}) {body}"
+
+
+# Reference SQL (DuckDB) for the raw-row filters.
+FILTER_NULL_KEY_SQL = "SELECT * FROM nod_feed WHERE APN IS NOT NULL"
+FILTER_HEADER_ROWS_SQL = "SELECT * FROM nod_feed WHERE APN IS DISTINCT FROM 'APN'"
+FILTER_DATED_SQL = with_staged("SELECT * FROM staged WHERE recording_date IS NOT NULL")
+FILTER_CITY_PRESENT_SQL = with_staged("SELECT * FROM staged WHERE property_city IS NOT NULL AND property_city <> ''")
+FILTER_LENDER_PRESENT_SQL = with_staged("SELECT * FROM staged WHERE lender_name IS NOT NULL AND lender_name <> ''")

@@ -19,6 +19,7 @@ from nodflow.plans.filings import RAW_TABLE, staged_filings
 from nodflow.plans.landing import landed_lines
 from nodflow.session import run_folder
 from nodflow.sources.feed_lines import feed_file_date
+from nodflow.schema import FEED_FIELDS
 from nodflow.sources.tables import read_raw, read_table, table_path
 
 # Load day stamped on rows these jobs load.
@@ -133,3 +134,47 @@ def incremental_week_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.incremental_week_upsert(
         spark, landed_lines(spark, data_dir), raw_paths, f"{run}/raw_appends", f"{run}/warehouse", LOAD_DAY
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over nod_feed and feed_lines.
+
+_RAW_SELECT = "source_file, file_line, ingest_date, " + ", ".join(f'"{f}"' for f in FEED_FIELDS)
+_LOADED = f"SELECT source_file, file_line, DATE '{LOAD_DAY.isoformat()}' AS ingest_date, " + ", ".join(
+    f'"{f}"' for f in FEED_FIELDS
+)
+
+# The newest landed feed file with data lines that loads whole and is not in nod_feed yet.
+NEWEST_PENDING_FILE_SQL = (
+    f"SELECT file_path FROM ({landing.VALIDATE_FEED_FILES_SQL}) WHERE loadable AND data_lines > 0 "
+    "AND file_path NOT IN (SELECT source_file FROM nod_feed) "
+    "ORDER BY regexp_extract(file_path, '(\\d{4}-\\d{2}-\\d{2})\\.csv$', 1) DESC, "
+    "regexp_extract(file_path, '^(.*)/[^/]*$', 1) LIMIT 1"
+)
+
+NEWEST_PENDING_RECORDS_SQL = (
+    f"SELECT * FROM ({landing.ACCEPTED_RECORDS_SQL}) WHERE source_file IN ({NEWEST_PENDING_FILE_SQL})"
+)
+
+LOAD_APPEND_SQL = f"{_LOADED} FROM ({NEWEST_PENDING_RECORDS_SQL})"
+INGEST_LAYOUT_SQL = f"{_LOADED} FROM ({landing.ACCEPTED_RECORDS_SQL})"
+LOAD_REPLACE_SQL = INGEST_LAYOUT_SQL
+PUBLISH_VIEW_SQL = staging.STAGED_FILINGS_SQL
+WRITE_CLUSTERED_SQL = marts.CITY_MART_SQL
+WRITE_MONTHLY_SQL = (
+    f"SELECT *, CAST(date_trunc('month', week_start) AS DATE) AS week_month FROM ({marts.COUNTY_WEEK_MART_SQL})"
+)
+WEEKLY_RANGE_READ_SQL = (
+    f"SELECT * FROM ({marts.COUNTY_WEEK_MART_SQL}) "
+    f"WHERE week_start BETWEEN DATE '{RANGE_FROM.isoformat()}' AND DATE '{RANGE_TO.isoformat()}'"
+)
+REFRESH_MODELS_SQL = marts.mart_summary_sql()
+DAILY_REFRESH_SQL = marts.mart_summary_sql(
+    staging.staged_sql_over(f"(SELECT {_RAW_SELECT} FROM nod_feed UNION ALL {LOAD_APPEND_SQL})")
+)
+INCREMENTAL_WEEK_UPSERT_SQL = marts.county_week_mart_sql(
+    staging.staged_sql_over(
+        f"(SELECT {_RAW_SELECT} FROM nod_feed UNION ALL {_LOADED} FROM ({landing.ACCEPTED_RECORDS_SQL}) "
+        "WHERE source_file NOT IN (SELECT source_file FROM nod_feed))"
+    )
+)
+SCAN_TABLE_SQL = "SELECT * FROM nod_feed"
