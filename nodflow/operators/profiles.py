@@ -1,8 +1,7 @@
 """Distribution profiles of staged filings: quantiles, sketches and column statistics.
 
-Exact quantiles use the discrete percentile aggregate, whose buffer holds
-one counter per distinct value of the group (LTV has few distinct values),
-and is merged map-side like any partial aggregate.  The approximate variants
+Exact quantiles come from running counts over range partitions (see
+``quantiles``), so no group's values are ever gathered in one task.  The approximate variants
 use mergeable sketches (Greenwald-Khanna quantiles, HyperLogLog++, a
 frequent-items sketch) so their memory is fixed regardless of group size.
 """
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nodflow.functions.measures import exact_mean, exact_mean_sql
+from nodflow.operators.quantiles import exact_quantiles
 from nodflow.operators.staging import filter_lender_present, with_staged
 from nodflow.schema import STAGED_SCHEMA_DDL
 
@@ -31,14 +31,7 @@ def property_profile(staged: DataFrame) -> DataFrame:
 
 def ltv_quantiles(staged: DataFrame) -> DataFrame:
     """Exact LTV quartiles and 90th percentile per county: the smallest value with at least q*n at or below."""
-    return (
-        staged.where(F.col("ltv").isNotNull())
-        .groupBy("county_name")
-        .agg(
-            F.count(F.lit(1)).alias("rows_with_ltv"),
-            *[F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY ltv)").alias(n) for n, q in QUANTILES],
-        )
-    )
+    return exact_quantiles(staged, "county_name", "ltv", QUANTILES, count_name="rows_with_ltv")
 
 
 def approx_ltv_quantiles(staged: DataFrame, accuracy: int = 10000) -> DataFrame:
