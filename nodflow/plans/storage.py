@@ -31,21 +31,31 @@ def new_version_path(table_root: str) -> str:
     return f"{table_root.rstrip('/')}/{VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
-def complete_versions(spark: SparkSession, table_root: str) -> list[str]:
-    """Finished versions of a table, oldest first."""
+def complete_folders(spark: SparkSession, table_root: str, prefix: str) -> list[str]:
+    """Folders directly under ``table_root`` named ``prefix...`` whose write finished, by name."""
     fs, root = _fs(spark, table_root)
     if not fs.exists(root):
         return []
     out = []
     for st in fs.listStatus(root):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(VERSION_PREFIX):
+        if st.isDirectory() and name.startswith(prefix):
             marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), SUCCESS_MARKER)
             if fs.exists(marker):
                 out.append(st.getPath().toString())
     return sorted(out, key=lambda s: s.rsplit("/", 1)[-1])
 
 
+def complete_versions(spark: SparkSession, table_root: str) -> list[str]:
+    """Finished versions of a table, oldest first."""
+    return complete_folders(spark, table_root, VERSION_PREFIX)
+
+
+def batch_folder(root: str, batch_id: int, prefix: str = "batch_id=") -> str:
+    """The output folder of one stream micro-batch; names sort in batch order."""
+    return f"{root.rstrip('/')}/{prefix}{batch_id:012d}"
+
+
 def current_version(spark: SparkSession, table_root: str) -> str:
     """The live version of a table: its newest finished version."""
     versions = complete_versions(spark, table_root)

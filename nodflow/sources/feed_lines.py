@@ -4,7 +4,8 @@ Landed feed files are handled as a relation of lines ``(file_path, line_no,
 line)``: line 1 is the header, the rest are data lines.  This module holds
 the per-line rules that decide whether a data line can load and how it is
 typed, written as Column expressions over a line so the same rules run
-over a table of lines and inside array functions over whole files.
+over the lines table, over files read from the drop folders, and over the
+lines of each streamed micro-batch.
 
 CSV rules: fields are comma separated; a quoted field may hold commas and
 doubled quotes; a record never spans lines; an empty unquoted field is
@@ -14,10 +15,12 @@ is not part of the record.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nodflow.functions.parsing import DECIMAL_NUMBER
+from nodflow.operators.joins import join_small
+from nodflow.session import shared_root
 from nodflow.schema import FEED_FIELDS, FEED_FILE_REGEX, FLOAT_FIELDS, feed_text_schema
 
 LINE_COLUMNS = ("file_path", "line_no", "line")
@@ -123,41 +126,76 @@ def feed_file_date(path: Column) -> Column:
     return F.try_to_date(F.regexp_extract(file_name(path), FEED_FILE_REGEX, 1), "yyyy-MM-dd")
 
 
-def landed_lines(spark: SparkSession, root: str, name_glob: str = "*") -> DataFrame:
-    """Lines of the files in the drop folders under ``root`` (``root/<folder>/<file>``).
+def read_landed_text(spark: SparkSession, root: str, name_glob: str = "*") -> DataFrame:
+    """Text lines of the files in the drop folders under ``root`` (``root/<folder>/<file>``), unnumbered.
 
-    Each file is read whole (a feed file is one day's delivery) and split
-    into numbered lines; ``file_path`` is relative to ``root``.
+    Files are read as plain splittable text: a large file is spread over
+    many tasks, never held whole.  Only a newline ends a line, so a carriage
+    return stays in the line text.  Columns: ``abs_path``, ``block_start``
+    (byte offset of the split the line was read in) and ``line``.
     """
     base = root.rstrip("/")
-    files = (
-        spark.read.format("text").option("wholetext", True).option("pathGlobFilter", name_glob)
+    return (
+        spark.read.format("text").option("lineSep", "\n").option("pathGlobFilter", name_glob)
         .load(f"{base}/*/")
-        .select(F.col("_metadata.file_path").alias("abs_path"), F.col("value"))
+        .select(*text_split_columns())
     )
-    return split_files(files, base)
 
 
-def relative_path(abs_path: Column, root: str) -> Column:
-    """The part of a file URI after the landing root folder."""
-    import re
+def landed_lines(spark: SparkSession, root: str, name_glob: str = "*") -> DataFrame:
+    """Numbered lines ``(file_path, line_no, line)`` of the files in the drop folders under ``root``.
 
-    return F.regexp_extract(abs_path, "^.*?" + re.escape(root.rstrip("/")) + "/(.*)$", 1)
+    ``file_path`` is relative to ``root``; line 1 of each file is its header.
+    """
+    return number_lines(read_landed_text(spark, root, name_glob), root)
 
 
-def file_lines(text: Column) -> Column:
-    """The lines of a whole file's text; a trailing newline ends the last line, an empty file has none."""
-    parts = F.split(text, "\n", -1)
-    return (
-        F.when(text == "", F.array().cast("array<string>"))
-        .when(text.endswith("\n"), F.slice(parts, 1, F.size(parts) - 1))
-        .otherwise(parts)
-    )
+def text_split_columns() -> list[Column]:
+    """Columns of a text read that number_lines needs: file, split offset and the line."""
+    return [
+        F.col("_metadata.file_path").alias("abs_path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("line"),
+    ]
+
+
+def number_lines(text: DataFrame, root: str, max_splits: int = 2_000_000) -> DataFrame:
+    """Give each line of a text read its line number within its file.
 
+    ``text`` must be a text read with ``text_split_columns()`` and no
+    shuffle in between, so rows keep the order they were read in.  A split
+    of a file is read in order by one task, so a line's number is the number
+    of lines in the file's earlier splits plus its position in its own
+    split.  Only one row per split (its line count and first row id) is
+    aggregated and joined back, broadcast when there are at most
+    ``max_splits`` splits.
 
-def split_files(files: DataFrame, root: str) -> DataFrame:
-    """Whole-file rows ``(abs_path, value)`` to numbered lines."""
-    return files.select(
+    The id-stamped read is checkpointed to the shared checkpoint folder
+    first: split sizes follow the cluster's core count, which changes when
+    executors come and go, so both uses must see one stored snapshot of
+    splits and ids rather than two scans.
+    """
+    shared_root(text.sparkSession)
+    read = text.select(
+        "abs_path", "block_start", "line", F.monotonically_increasing_id().alias("_id")
+    ).checkpoint(eager=True)
+    splits = read.groupBy("abs_path", "block_start").agg(
+        F.count(F.lit(1)).alias("_lines"), F.min("_id").alias("_first")
+    )
+    earlier = Window.partitionBy("abs_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "abs_path", "block_start", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before")
+    )
+    placed = join_small(read, offsets, ["abs_path", "block_start"], "inner", max_splits)
+    return placed.select(
         relative_path(F.col("abs_path"), root).alias("file_path"),
-        F.posexplode(file_lines(F.col("value"))).alias("pos", "line"),
-    ).select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+        (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("int").alias("line_no"),
+        "line",
+    )
+
+
+def relative_path(abs_path: Column, root: str) -> Column:
+    """The part of a file URI after the landing root folder."""
+    import re
+
+    return F.regexp_extract(abs_path, "^.*?" + re.escape(root.rstrip("/")) + "/(.*)$", 1)

@@ -1,10 +1,15 @@
 """Streams over feed files as they land in the drop folders.
 
-Each landed file arrives as one row holding its whole text (a feed file is
-one day's delivery), so deciding whether a file can load is row-local array
-work: split into lines, test every data line with the same rules as the
-batch checks.  The file source's checkpoint log records which files were
-taken, so a restart picks up only new files and never takes a file twice.
+The landing folders are read as a stream of text lines: a file is split
+over many tasks like any text read, never held whole in one row.  The file
+source takes each new file whole into exactly one micro-batch and records
+it in its checkpoint log, so a restart picks up only new files and never
+takes a file twice.  Each micro-batch is numbered and checked with the same
+batch operators as a backfill (a file with a bad line is rejected whole).
+
+Every micro-batch writes to a folder named by its batch id, replacing it,
+so a batch that is run again after a failure overwrites its own output
+instead of adding it twice.
 
 No watermark is set anywhere: a filing recorded long before its file
 arrives still counts in its own week.
@@ -14,99 +19,73 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nodflow.functions.parsing import week_start
+from nodflow.operators.landing import accepted_records, validate_feed_files
 from nodflow.operators.staging import stage_filings
+from nodflow.plans.raw_table import ingest_layout
 from nodflow.plans.refresh import refresh_models
-from nodflow.plans.storage import read_current, replace_table
-from nodflow.sources.feed_lines import (
-    bad_reason,
-    file_lines,
-    matches_feed_name,
-    parse_record,
-    relative_path,
-    typed_fields,
-)
-from nodflow.sources.tables import RAW_COLUMNS
-
-
-def landed_file_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files landing in ``root/<folder>/``, one row per file: ``file_path`` (relative) and ``text``."""
-    reader = spark.readStream.format("text").option("wholetext", True)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    base = root.rstrip("/")
-    return reader.load(f"{base}/*/").select(
-        relative_path(F.col("_metadata.file_path"), base).alias("file_path"),
-        F.col("value").alias("text"),
-    )
-
+from nodflow.plans.storage import batch_folder, complete_folders
+from nodflow.sources.feed_lines import number_lines, text_split_columns
 
-def file_checks(files: DataFrame) -> DataFrame:
-    """Per file row: its lines, line and data-line counts, bad data lines and name match."""
-    lines = file_lines(F.col("text"))
-    data = F.when(F.size(lines) > 1, F.slice(lines, 2, F.size(lines) - 1)).otherwise(
-        F.array().cast("array<string>")
-    )
-    return files.select(
-        "file_path",
-        data.alias("data"),
-        F.size(lines).cast("bigint").alias("line_count"),
-        F.size(data).cast("bigint").alias("data_lines"),
-        F.size(F.filter(data, lambda line: bad_reason(line).isNotNull())).cast("bigint").alias("bad_lines"),
-        matches_feed_name(F.col("file_path")).alias("matches"),
-    )
+AUDIT_SCHEMA = "file_path string, line_count bigint, data_lines bigint, bad_lines bigint, accepted boolean"
+COUNTS_PREFIX = "through-"
 
 
-def file_audit_rows(files: DataFrame) -> DataFrame:
-    """Audit row of each landed feed file; other names give no row."""
-    return (
-        file_checks(files)
-        .where("matches")
-        .select("file_path", "line_count", "data_lines", "bad_lines", (F.col("bad_lines") == 0).alias("accepted"))
-    )
+def landed_text_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of files landing in ``root/<folder>/``, unnumbered (see ``text_split_columns``)."""
+    reader = spark.readStream.format("text").option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(f"{root.rstrip('/')}/*/").select(*text_split_columns())
 
 
-def accepted_file_records(files: DataFrame) -> DataFrame:
-    """Typed records of every file that can load whole: source_file, file_line and the 109 fields."""
-    ok = file_checks(files).where(F.col("matches") & (F.col("bad_lines") == 0))
-    lines = ok.select("file_path", F.posexplode("data").alias("pos", "line"))
-    return lines.withColumn("rec", parse_record(F.col("line"))).select(
-        F.col("file_path").alias("source_file"),
-        (F.col("pos") + 2).cast("int").alias("file_line"),
-        *typed_fields(F.col("rec")),
+def file_audit_rows(lines: DataFrame) -> DataFrame:
+    """Audit row of each landed feed file in a relation of numbered lines; other names give no row."""
+    return validate_feed_files(lines).where("matches").select(
+        "file_path",
+        (F.col("data_lines") + 1).alias("line_count"),
+        "data_lines",
+        "bad_lines",
+        (F.col("bad_lines") == 0).alias("accepted"),
     )
 
 
 def weekly_counts(records: DataFrame, ingest_date: dt.date) -> DataFrame:
     """Dated staged filings per (week_start, county_name), from typed records."""
-    raw = records.withColumn("ingest_date", F.lit(ingest_date)).select(*RAW_COLUMNS)
     return (
-        stage_filings(raw)
+        stage_filings(ingest_layout(records, ingest_date))
         .groupBy(week_start("recording_date").alias("week_start"), "county_name")
         .agg(F.count(F.lit(1)).alias("nod_count"))
         .where(F.col("week_start").isNotNull())
     )
 
 
-def stream_file_audit(spark: SparkSession, root: str, output_dir: str, checkpoint_dir: str) -> DataFrame:
-    """Audit every file landed under ``root`` not audited before; returns all audit rows so far.
-
-    Rows go to a Parquet file sink, whose commit log and the source's file
-    log together make each file's row appear exactly once across restarts.
-    """
+def _run_available(stream: DataFrame, batch_fn, checkpoint_dir: str) -> None:
     query = (
-        file_audit_rows(landed_file_stream(spark, root))
-        .writeStream.format("parquet")
-        .option("path", output_dir)
+        stream.writeStream.foreachBatch(batch_fn)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(output_dir)
+
+
+def stream_file_audit(spark: SparkSession, root: str, output_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Audit every file landed under ``root`` not audited before; returns all audit rows so far."""
+
+    def audit(batch: DataFrame, batch_id: int) -> None:
+        rows = file_audit_rows(number_lines(batch, root))
+        rows.write.mode("overwrite").parquet(batch_folder(output_dir, batch_id))
+
+    _run_available(landed_text_stream(spark, root), audit, checkpoint_dir)
+    try:
+        return spark.read.schema(AUDIT_SCHEMA).parquet(output_dir).select(*[c.split()[0] for c in AUDIT_SCHEMA.split(", ")])
+    except AnalysisException:
+        return spark.createDataFrame([], AUDIT_SCHEMA)
 
 
 def stream_weekly_counts(
@@ -118,25 +97,32 @@ def stream_weekly_counts(
 ) -> DataFrame:
     """Keep weekly filing counts per county current as files land; returns the stored counts.
 
-    A streaming aggregate in complete mode: its state (one row per week and
-    county) is checkpointed, so a restart neither loses nor double-counts a
-    file.  Each trigger stores the full counts as a new table version.
+    Each micro-batch adds its counts to the counts stored through the
+    previous batch and stores the sum as ``through-<batch id>`` (one row per
+    week and county, however many files have landed).  A batch run again
+    after a failure finds its own folder finished and adds nothing.
     """
     day = ingest_date or dt.datetime.now(dt.timezone.utc).date()
-    counts = weekly_counts(accepted_file_records(landed_file_stream(spark, root)), day)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        replace_table(batch, table_root, sort_by=("week_start", "county_name"))
-
-    query = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(store)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return read_current(spark, table_root)
+    keys = ["week_start", "county_name"]
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        target = batch_folder(table_root, batch_id, COUNTS_PREFIX)
+        name = target.rsplit("/", 1)[-1]
+        done = {f.rsplit("/", 1)[-1]: f for f in complete_folders(spark, table_root, COUNTS_PREFIX)}
+        if name in done:
+            return
+        delta = weekly_counts(accepted_records(number_lines(batch, root)), day)
+        earlier = sorted(n for n in done if n < name)
+        if earlier:
+            delta = spark.read.parquet(done[earlier[-1]]).unionByName(delta)
+        total = delta.groupBy(*keys).agg(F.sum("nod_count").cast("bigint").alias("nod_count"))
+        total.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("overwrite").parquet(target)
+
+    _run_available(landed_text_stream(spark, root), add, checkpoint_dir)
+    done = complete_folders(spark, table_root, COUNTS_PREFIX)
+    if not done:
+        return spark.createDataFrame([], "week_start date, county_name string, nod_count bigint")
+    return spark.read.parquet(done[-1])
 
 
 def stream_ingest(
@@ -150,20 +136,21 @@ def stream_ingest(
 ) -> DataFrame:
     """Load each newly landed file once into a raw table of its own, then rebuild the marts.
 
-    The raw table is a Parquet file sink partitioned by ingest_date (only
-    committed files are visible to readers).  The marts are rebuilt from the
+    Each micro-batch's accepted records are written under ``raw_dir`` in a
+    folder of their own (``batch_id=<n>``), partitioned by ingest_date and
+    ordered by county like every raw load.  The marts are rebuilt from the
     history locations plus this table; returns per-mart rows and totals.
     """
     day = ingest_date or dt.datetime.now(dt.timezone.utc).date()
-    raw = accepted_file_records(landed_file_stream(spark, root)).withColumn("ingest_date", F.lit(day))
-    query = (
-        raw.select(*RAW_COLUMNS)
-        .writeStream.format("parquet")
-        .option("path", raw_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .partitionBy("ingest_date")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        raw = ingest_layout(accepted_records(number_lines(batch, root)), day)
+        (
+            raw.sortWithinPartitions("ingest_date", "county")
+            .write.mode("overwrite")
+            .partitionBy("ingest_date")
+            .parquet(batch_folder(raw_dir, batch_id))
+        )
+
+    _run_available(landed_text_stream(spark, root), load, checkpoint_dir)
     return refresh_models(spark, [*history_paths, raw_dir], warehouse)
