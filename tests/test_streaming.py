@@ -74,3 +74,40 @@ def test_stream_ingest_equals_a_backfill(spark, tmp_path):
     assert got["county_week"] == (weekly.count(), 3)
     streamed = read_raw(spark, [str(tmp_path / "raw")])
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, backfill.collect()))
+
+
+def forget_last_commit(cp):
+    # Simulates a crash after a batch wrote its output but before the stream recorded the batch
+    # as done: on restart the same batch runs again over the same files.
+    commits = sorted((cp / "commits").iterdir(), key=lambda p: int(p.name) if p.name.isdigit() else -1)
+    last = [p for p in commits if p.name.isdigit()][-1]
+    last.unlink()
+    crc = cp / "commits" / f".{last.name}.crc"
+    if crc.exists():
+        crc.unlink()
+
+
+def test_replayed_batches_do_not_double_count(spark, tmp_path):
+    root = tmp_path / "landing"
+    land(root, "RETRAN_NODs_2026-04-01.csv", [HEADER, filing("A-1", "OC", "03/30/26"), filing("A-2", "OC", "03/31/26")])
+    day = dt.date(2027, 1, 8)
+    table, cp = str(tmp_path / "counts"), tmp_path / "cp"
+    first = {(r.week_start, r.county_name): r.nod_count for r in ingest.stream_weekly_counts(spark, str(root), table, str(cp), day).collect()}
+    forget_last_commit(cp)
+    again = {(r.week_start, r.county_name): r.nod_count for r in ingest.stream_weekly_counts(spark, str(root), table, str(cp), day).collect()}
+    assert again == first == {(dt.date(2026, 3, 29), "Orange"): 2}
+
+    out, acp = str(tmp_path / "audit"), tmp_path / "audit_cp"
+    audited = sorted(map(tuple, ingest.stream_file_audit(spark, str(root), out, str(acp)).collect()))
+    forget_last_commit(acp)
+    assert sorted(map(tuple, ingest.stream_file_audit(spark, str(root), out, str(acp)).collect())) == audited
+
+    from nodflow.sources.tables import read_raw
+
+    raw, rcp = str(tmp_path / "raw"), tmp_path / "raw_cp"
+    ingest.stream_ingest(spark, str(root), raw, str(rcp), str(tmp_path / "wh"), (), day)
+    loaded = read_raw(spark, [raw]).count()
+    forget_last_commit(rcp)
+    summary = ingest.stream_ingest(spark, str(root), raw, str(rcp), str(tmp_path / "wh"), (), day)
+    assert loaded == read_raw(spark, [raw]).count() == 2
+    assert {r.mart: r.nod_total for r in summary.collect()}["county_week"] == 2
