@@ -92,8 +92,6 @@ def daily_append(
     return load_append(file_records(lines), raw_dir, ingest_date or today)
 
 
-
-
 def scan_history(spark: SparkSession, root: str, name_glob: str = FEED_FILE_GLOB, strict: bool = False) -> DataFrame:
     """Typed records of every feed file under ``root/<folder>/`` matching ``name_glob``.
 
@@ -111,6 +109,7 @@ def scan_history(spark: SparkSession, root: str, name_glob: str = FEED_FILE_GLOB
 def scan_day(spark: SparkSession, root: str, folder: str, day: dt.date) -> DataFrame:
     """Typed records of one drop folder's feed file for ``day``; a missing or bad file raises."""
     path = day_file_path(folder, day)
-    lines = landed_lines(spark, root, path.rsplit("/", 1)[-1]).where(F.col("file_path") == path)
+    folder_name, file_name = path.rsplit("/", 1)
+    lines = landed_lines(spark, root, file_name, folder_name).where(F.col("file_path") == path)
     check_day_file(lines, path)
     return file_records(lines)

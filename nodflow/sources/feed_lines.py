@@ -126,7 +126,7 @@ def feed_file_date(path: Column) -> Column:
     return F.try_to_date(F.regexp_extract(file_name(path), FEED_FILE_REGEX, 1), "yyyy-MM-dd")
 
 
-def read_landed_text(spark: SparkSession, root: str, name_glob: str = "*") -> DataFrame:
+def read_landed_text(spark: SparkSession, root: str, name_glob: str = "*", folder_glob: str = "*") -> DataFrame:
     """Text lines of the files in the drop folders under ``root`` (``root/<folder>/<file>``), unnumbered.
 
     Files are read as plain splittable text: a large file is spread over
@@ -137,17 +137,17 @@ def read_landed_text(spark: SparkSession, root: str, name_glob: str = "*") -> Da
     base = root.rstrip("/")
     return (
         spark.read.format("text").option("lineSep", "\n").option("pathGlobFilter", name_glob)
-        .load(f"{base}/*/")
+        .load(f"{base}/{folder_glob}/")
         .select(*text_split_columns())
     )
 
 
-def landed_lines(spark: SparkSession, root: str, name_glob: str = "*") -> DataFrame:
+def landed_lines(spark: SparkSession, root: str, name_glob: str = "*", folder_glob: str = "*") -> DataFrame:
     """Numbered lines ``(file_path, line_no, line)`` of the files in the drop folders under ``root``.
 
     ``file_path`` is relative to ``root``; line 1 of each file is its header.
     """
-    return number_lines(read_landed_text(spark, root, name_glob), root)
+    return number_lines(read_landed_text(spark, root, name_glob, folder_glob), root)
 
 
 def text_split_columns() -> list[Column]:

@@ -1,7 +1,9 @@
-"""File streams: exactly-once per file across restarts, late filings counted in their week."""
+"""Landed-file reads and streams: exactly-once per file across restarts, late filings counted in their week."""
 
 import datetime as dt
 
+import pytest
+
 from nodflow.schema import FEED_FIELDS
 from nodflow.streaming import ingest
 from tests.test_landing import csv_line
@@ -111,3 +113,19 @@ def test_replayed_batches_do_not_double_count(spark, tmp_path):
     summary = ingest.stream_ingest(spark, str(root), raw, str(rcp), str(tmp_path / "wh"), (), day)
     assert loaded == read_raw(spark, [raw]).count() == 2
     assert {r.mart: r.nod_total for r in summary.collect()}["county_week"] == 2
+
+
+def test_scan_day_reads_only_its_folder(spark, tmp_path):
+    from nodflow.plans import raw_table
+
+    root = tmp_path / "landing"
+    land(root, "RETRAN_NODs_2026-04-01.csv", [HEADER, filing("A-1", "OC", "03/30/26")], folder="drop_00")
+    land(root, "RETRAN_NODs_2026-04-01.csv", [HEADER, filing("B-1", "RI", "03/30/26"), "1,2"], folder="drop_01")
+    got = raw_table.scan_day(spark, str(root), "drop_00", dt.date(2026, 4, 1)).select("source_file", "file_line", "APN")
+    assert [tuple(r) for r in got.collect()] == [("drop_00/RETRAN_NODs_2026-04-01.csv", 2, "A-1")]
+    with pytest.raises(ValueError):
+        raw_table.scan_day(spark, str(root), "drop_01", dt.date(2026, 4, 1))
+    with pytest.raises(FileNotFoundError):
+        raw_table.scan_day(spark, str(root), "drop_00", dt.date(2026, 4, 2))
+    with pytest.raises(Exception):
+        raw_table.scan_day(spark, str(root), "drop_09", dt.date(2026, 4, 1))
