@@ -18,8 +18,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nodflow.operators.joins import join_small
-from nodflow.session import shared_root
+from nodflow.operators.ranking import range_slices, with_slice_offsets
 
 
 def exact_quantiles(
@@ -37,26 +36,9 @@ def exact_quantiles(
     interpolation.  ``max_offset_rows`` bounds the (group, partition) offset
     table that is broadcast; beyond it the offsets are joined by shuffle.
     """
-    shared_root(df.sparkSession)
     counts = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    # Stored so the partition numbers stay fixed for both reads below, and lineage ends here.
-    ranged = (
-        counts.repartitionByRange(group, value)
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    slices = ranged.groupBy(group, "_part").agg(F.sum("_c").alias("_t"))
-    in_group = Window.partitionBy(group)
-    offsets = slices.select(
-        F.col(group).alias("_g"),
-        F.col("_part").alias("_p"),
-        F.coalesce(
-            F.sum("_t").over(in_group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_before"),
-        F.sum("_t").over(in_group).alias("_n"),
-    )
-    on = F.col(group).eqNullSafe(F.col("_g")) & (F.col("_part") == F.col("_p"))
-    placed = join_small(ranged, offsets, on, "inner", max_offset_rows)
+    ranged = range_slices(counts, group, [F.col(value)])
+    placed = with_slice_offsets(ranged, group, F.col("_c"), max_offset_rows)
     running = Window.partitionBy(group, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     ranked = placed.select(group, value, "_n", (F.sum("_c").over(running) + F.col("_before")).alias("_cum"))
     aggs = [F.max("_n").alias(count_name)]
