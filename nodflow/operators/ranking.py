@@ -10,7 +10,7 @@ No task ever holds more than one range partition, however large a group.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,15 +34,23 @@ def range_slices(df: DataFrame, group: str, order: Sequence[Column]) -> DataFram
 
 
 def with_slice_offsets(
-    ranged: DataFrame, group: str, weight: Column, max_offset_rows: int = 1_000_000
+    ranged: DataFrame,
+    group: str,
+    weight: Column,
+    max_offset_rows: int = 1_000_000,
+    group_totals: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """``ranged`` (from ``range_slices``) with ``_before``, the weight of its group's earlier slices, and ``_n``, the group's total weight.
 
-    The offset table has one row per (group, partition) pair; it is
-    broadcast when it holds at most ``max_offset_rows`` rows and joined by
-    shuffle otherwise.
+    ``group_totals`` adds, per output name, the sum of a column over the
+    whole group, taken from the same offset table.  The offset table has one
+    row per (group, partition) pair; it is broadcast when it holds at most
+    ``max_offset_rows`` rows and joined by shuffle otherwise.
     """
-    slices = ranged.groupBy(group, "_part").agg(F.sum(weight).alias("_t"))
+    totals = dict(group_totals or {})
+    slices = ranged.groupBy(group, "_part").agg(
+        F.sum(weight).alias("_t"), *[F.sum(c).alias(f"_t_{n}") for n, c in totals.items()]
+    )
     in_group = Window.partitionBy(group)
     earlier = in_group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.select(
@@ -50,6 +58,7 @@ def with_slice_offsets(
         F.col("_part").alias("_p"),
         F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_before"),
         F.sum("_t").over(in_group).alias("_n"),
+        *[F.sum(f"_t_{n}").over(in_group).alias(n) for n in totals],
     )
     on = F.col(group).eqNullSafe(F.col("_g")) & (F.col("_part") == F.col("_p"))
     return join_small(ranged, offsets, on, "inner", max_offset_rows).drop("_g", "_p")
@@ -61,13 +70,17 @@ def rank_within(
     order: Sequence[Column],
     name: str = "rank",
     max_offset_rows: int = 1_000_000,
+    group_totals: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """``df`` with ``name``: each row's 1-based position within its ``group`` in ``order``.
 
     Positions are distinct within a group; ``order`` should be total within
     a group (end it with a key) so that they are also deterministic.
+    ``group_totals`` adds group-wide sums as in ``with_slice_offsets``.
     """
-    placed = with_slice_offsets(range_slices(df, group, order), group, F.lit(1), max_offset_rows)
+    totals = dict(group_totals or {})
+    ranged = range_slices(df, group, order)
+    placed = with_slice_offsets(ranged, group, F.lit(1), max_offset_rows, totals)
     in_slice = Window.partitionBy(group, "_part").orderBy(*order)
     position = (F.row_number().over(in_slice) + F.col("_before")).cast("int")
-    return placed.select(*df.columns, position.alias(name))
+    return placed.select(*df.columns, *totals, position.alias(name))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from nodflow.functions.measures import exact_mean, exact_mean_sql, exact_total, exact_total_sql
 from nodflow.functions.parsing import week_start, week_start_sql
-from nodflow.operators.joins import join_small
 from nodflow.operators.marts import CITY_MART_SQL, COUNTY_WEEK_MART_SQL, LENDER_MART_SQL
 from nodflow.operators.ranking import rank_within
 from nodflow.operators.staging import (
@@ -89,18 +88,16 @@ def top_lenders(lender_mart: DataFrame, k: int = 10) -> DataFrame:
     return _top(lender_mart, "lender_name", k)
 
 
-def lender_share_by_county(lender_mart: DataFrame, max_counties: int = 100_000) -> DataFrame:
+def lender_share_by_county(lender_mart: DataFrame) -> DataFrame:
     """Each lender's percent of its county's filings and its rank there.
 
     Ranks come from range-partitioned slices (``rank_within``), so a county
-    with any number of lenders is spread over many tasks.  County totals are
-    one row per county, joined by broadcast up to ``max_counties`` rows.
+    with any number of lenders is spread over many tasks; the county total
+    comes from the same per-slice offset table.
     """
-    totals = lender_mart.groupBy(F.col("county_name").alias("_county")).agg(F.sum("nod_count").alias("_total"))
     order = [F.desc("nod_count"), F.asc("lender_name")]
-    ranked = rank_within(lender_mart, "county_name", order, "county_rank")
-    joined = join_small(ranked, totals, F.col("county_name").eqNullSafe(F.col("_county")), "inner", max_counties)
-    return joined.select(
+    ranked = rank_within(lender_mart, "county_name", order, "county_rank", group_totals={"_total": F.col("nod_count")})
+    return ranked.select(
         "county_name",
         "lender_name",
         "nod_count",
