@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from nodflow.functions import parsing as P
 from nodflow.operators import marts
+from nodflow.operators.rollup import mart_rollup
 from nodflow.operators.staging import (
     KEY_FILTER_EXPR,
     filter_city_present,
@@ -180,27 +181,25 @@ def load_row_count(raw: DataFrame) -> DataFrame:
 
 
 def mart_reconciliation(staged: DataFrame) -> DataFrame:
-    """For each mart: sum of its counts, staged rows its filter admits, and whether they agree."""
-    weekly = marts.mart_county_week(staged).agg(F.sum("nod_count").alias("nod_total"))
-    city = marts.mart_city(staged).agg(F.sum("nod_count").alias("nod_total"))
-    lender = marts.mart_lender(staged).agg(F.sum("nod_count").alias("nod_total"))
+    """For each mart: sum of its counts, staged rows its filter admits, and whether they agree.
+
+    The marts come from the one-pass rollup that the refresh stores, and the
+    admitted rows from a separate count of each filter, so the check reads
+    the staged rows twice rather than once per mart.
+    """
+    totals = mart_rollup(staged).groupBy("mart").agg(F.sum("nod_count").alias("nod_total"))
     admitted = staged.agg(
         F.count(F.when(F.col("recording_date").isNotNull(), F.lit(1))).alias("county_week"),
         F.count(F.when(F.col("property_city").isNotNull() & (F.col("property_city") != ""), F.lit(1))).alias("city"),
         F.count(F.when(F.col("lender_name").isNotNull() & (F.col("lender_name") != ""), F.lit(1))).alias("lender"),
     )
-    totals = (
-        weekly.select(F.lit("county_week").alias("mart"), "nod_total")
-        .unionByName(city.select(F.lit("city").alias("mart"), "nod_total"))
-        .unionByName(lender.select(F.lit("lender").alias("mart"), "nod_total"))
-    )
     admitted_rows = admitted.select(
         F.explode(F.array(*[
             F.struct(F.lit(m).alias("mart"), F.col(m).alias("admitted")) for m in ("county_week", "city", "lender")
         ])).alias("a")
     ).select("a.*")
     return (
-        totals.join(admitted_rows, "mart")
+        admitted_rows.join(totals, "mart", "left")
         .select(
             "mart",
             F.coalesce(F.col("nod_total"), F.lit(0)).cast("bigint").alias("nod_total"),

@@ -83,3 +83,16 @@ def test_weekly_series_fills_zero_and_keeps_unknown_weeks(spark):
     w = series[D(2026, 3, 22)]
     assert (w["los_angeles"], w["orange"], w["san_bernardino"], w["ventura"]) == (2, 0, 1, 1)
     assert set(series) == {D(1999, 6, 13), D(2025, 12, 28), D(2026, 3, 22), D(2026, 3, 29)}
+
+
+def test_reconciliation_of_golden_rows_and_of_a_mart_with_no_rows(spark):
+    from nodflow.operators import audits
+    from tests.fixtures import raw_frame
+
+    staged = staging.stage_filings(golden_raw(spark))
+    got = {r.mart: (r.nod_total, r.admitted, r.matches) for r in audits.mart_reconciliation(staged).collect()}
+    assert got == {"county_week": (9, 9, True), "city": (8, 8, True), "lender": (8, 8, True)}
+    # No row names a lender or a city, and no date parses: every mart is empty but still reported.
+    bare = staging.stage_filings(raw_frame(spark, [{"APN": "B-1", "recording_date": "13/45/26"}, {"APN": "B-2"}]))
+    got = {r.mart: (r.nod_total, r.admitted, r.matches) for r in audits.mart_reconciliation(bare).collect()}
+    assert got == {m: (0, 0, True) for m in ("county_week", "city", "lender")}
