@@ -56,15 +56,20 @@ def safe_double_expr(x: str) -> str:
     return f"try_cast(regexp_extract({x}, {_lit(DECIMAL_NUMBER)}, 1) AS DOUBLE)"
 
 
-def _mdy_expr(x: str, pattern: str, pivot: bool) -> str:
+def _mdy_expr(x: str, pattern: str, window: str) -> str:
     # One regular expression picks out the M/D/Y text; its parts come from a split.  No branch
-    # is conditional, so the shared parts are computed once per row.
+    # is conditional, so the shared parts are computed once per row.  ``window`` says which
+    # years take the century window: "all", "none", or "short" (years of one or two digits).
     mdy = pattern.replace("(", "").replace(")", "")
     mdy = mdy.replace(r"^\s*", r"^\s*(").replace(r"\s*$", r")\s*$")
     parts = f"split(regexp_extract({x}, {_lit(mdy)}, 1), '/')"
-    year = f"try_cast(try_element_at({parts}, 3) AS INT)"
-    if pivot:
-        year = f"({year} + 1900 + 100 * CAST({year} <= {CENTURY_PIVOT} AS INT))"
+    year_text = f"try_element_at({parts}, 3)"
+    year = f"try_cast({year_text} AS INT)"
+    century = f"(1900 + 100 * CAST({year} <= {CENTURY_PIVOT} AS INT))"
+    if window == "all":
+        year = f"({year} + {century})"
+    elif window == "short":
+        year = f"({year} + CAST(length({year_text}) <= 2 AS INT) * {century})"
     iso = (f"concat(lpad(CAST(nullif({year}, 0) AS STRING), 4, '0'), '-', "
            f"lpad(try_element_at({parts}, 1), 2, '0'), '-', "
            f"lpad(try_element_at({parts}, 2), 2, '0'))")
@@ -72,15 +77,19 @@ def _mdy_expr(x: str, pattern: str, pivot: bool) -> str:
 
 
 def parse_date_short_expr(x: str) -> str:
-    return _mdy_expr(x, SHORT_DATE, pivot=True)
+    return _mdy_expr(x, SHORT_DATE, "all")
 
 
 def parse_date_long_expr(x: str) -> str:
-    return _mdy_expr(x, LONG_DATE, pivot=False)
+    return _mdy_expr(x, LONG_DATE, "none")
 
 
 def parse_date_either_expr(x: str) -> str:
-    return f"coalesce({parse_date_short_expr(x)}, {parse_date_long_expr(x)})"
+    # The short form, then the long one, in one pass: a text whose year has one or two digits
+    # and fails the short form fails the long form too (both calendars agree on leap days for
+    # such years, and year 0 is never a date), so the long pattern with the window applied to
+    # short years gives the same dates.
+    return _mdy_expr(x, LONG_DATE, "short")
 
 
 def week_start_expr(d: str) -> str:

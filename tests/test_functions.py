@@ -46,6 +46,19 @@ def test_date_cases(spark):
     assert [(r.t, r.s, r.e, r.w) for r in got] == DATE_CASES
 
 
+def test_either_form_equals_short_then_long(spark):
+    from pyspark.sql import functions as F
+
+    years = ["0", "00", "1", "01", "4", "04", "68", "69", "96", "100", "0100", "1900", "2000", "2100", "9999", "0000"]
+    texts = [f"{m}/{d}/{y}" for m in (0, 1, 2, 4, 12, 13) for d in (0, 1, 28, 29, 30, 31, 32) for y in years]
+    texts += [" 2/29/00 ", "\t3/4/05", "3/4/05\n", "1/1/10000", "1//20", "/1/20", "1/1/", "+1/1/20", "1/1/-5"]
+    df = spark.createDataFrame([(t,) for t in texts] + [(None,)], "t string")
+    stepwise = F.coalesce(parsing.parse_date_short("t"), parsing.parse_date_long("t"))
+    got = df.select("t", parsing.parse_date_either("t").alias("e"), stepwise.alias("s")).collect()
+    assert [r.t for r in got if r.e != r.s] == []
+    assert sum(r.e is not None for r in got) > 200  # the grid holds many real dates
+
+
 def test_long_form_takes_year_as_written(spark):
     df = spark.createDataFrame([("03/28/26",), ("1/2/0026",), ("1/2/0",), ("03/28/2026",)], "t string")
     got = [r.v for r in df.select(parsing.parse_date_long("t").alias("v")).collect()]
