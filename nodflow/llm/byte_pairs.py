@@ -36,7 +36,7 @@ from nodflow.sources.tables import read_table
 VOCABULARY = "word_bpe_49k.json"
 END = "</w>"
 #: Distinct words whose ids a worker keeps; the store is emptied beyond it.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 #: Bytes of text whose distinct words are looked up together.
 SLICE_BYTES = 1 << 22
 
@@ -49,11 +49,11 @@ SPACES = r"\t-\r \x85\xa0  -     　"
 PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACES}\p{{L}}\p{{N}}]+")
 
 
-def byte_letters() -> list[str]:
+def byte_letters() -> dict[int, str]:
     """The printable character that stands for each byte: itself, or one from U+0100 on in order."""
     shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     spare = iter(range(0x100, 0x200))
-    return [chr(b if b in shown else next(spare)) for b in range(256)]
+    return {b: chr(b if b in shown else next(spare)) for b in range(256)}
 
 
 class PairEncoder:
@@ -95,15 +95,13 @@ class PairEncoder:
             if part in self.special:
                 yield self.special[part]
                 continue
-            if not part.isascii():
-                part = "".join(c.lower() for c in unicodedata.normalize("NFC", part))
-            for piece in PIECES.findall(part.lower() if part.isascii() else part):
+            # Each letter is lowered on its own: a last sigma stays a common one.
+            part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+            for piece in [part] if part.isalpha() else PIECES.findall(part):
                 yield from self._piece(piece)
 
     def _piece(self, piece: str) -> Iterable[int]:
-        symbols = list(piece) if piece.isascii() else [self.letters[b] for b in piece.encode()]
-        if piece.isascii() and not piece.isprintable():
-            symbols = [self.letters[ord(c)] for c in piece]
+        symbols = list(piece.encode().decode("latin-1").translate(self.letters))
         cuts = [i for i, pair in enumerate(zip(symbols, symbols[1:]), 1) if pair not in self.joined]
         symbols[-1] += END
         for start, end in zip([0, *cuts], [*cuts, len(symbols)]):

@@ -18,6 +18,9 @@ from pyspark.sql.types import DataType, StructField, StructType
 #: Bytes of text hashed at once; bounds the memory of a task's intermediate arrays.
 SLICE_BYTES = 1 << 20
 
+#: Bytes of text whose results go back to Spark together.
+BATCH_BYTES = 1 << 22
+
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -119,7 +122,9 @@ def annotate(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(1), *work(batch.column(0))], ["row", *found])
+            for at, to, _, _ in text_slices(batch.column(0), BATCH_BYTES):
+                part = batch.slice(at, to - at)
+                yield pa.RecordBatch.from_arrays([part.column(1), *work(part.column(0))], ["row", *found])
 
     out = wide.mapInArrow(run, StructType([wide.schema["row"], *fields]))
     return out.select(*(F.col(f"row.{quoted(c)}").alias(c) for c in kept), *map(quoted, found))
