@@ -23,8 +23,18 @@ from nodflow.sources.tables import read_table
 #: Host and start of path -> verdict.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 BUCKETS = 1 << 14
-#: Labelled addresses that the classifier is trained on.
-TRAINING_ROWS = 2000
+
+#: The small labelled table: made-up sites of the kinds to block and of common harmless kinds.
+BLOCKED_SITES = """casino-bonus online-casino casino-royal poker-night slots-win win-prizes big-win free-bets sports-bets
+bets-today cheap-pills pills-shop diet-pills cheap-meds cheap-watches adult-video adult-chat adult-dates xxx-clips
+sex-cams ads-server ads-click click-track track-pixel spam-links link-farm seo-farm free-prizes payday-loans
+free-money""".split()
+ALLOWED_SITES = """library university museum weather cooking gardening history science school travel recipes news-daily
+city-council hospital music-school astronomy chess-club railway bookshop theatre football-club physics biology
+language-notes mountain-guide river-maps open-data photo-diary bakery orchestra philosophy woodwork cycling
+kindergarten archive dictionary economics painting sailing beekeeping geology literature architecture chemistry
+volunteers village-life translation handcraft engineering mathematics parliament statistics grammar essays
+journal forest-walks observatory pottery""".split()
 
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -84,15 +94,18 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: Mapping[str, str] =
     )
 
 
-def labelled_by_rules(pages: DataFrame, rules: Mapping[str, str] = RULES, rows: int = TRAINING_ROWS) -> DataFrame:
-    """A small labelled table: addresses that the rules decide, ``rows`` at most, spread over hosts by hash."""
-    host, path = host_and_path(F.col("url"))
-    decided = pages.select("url", fitting_rule(host, path, rules)["verdict"].alias("verdict")).where("verdict IS NOT NULL")
-    labelled = decided.select("url", (F.col("verdict") == "block").cast("int").alias("blocked"))
-    return labelled.orderBy(F.xxhash64("url"), "url").limit(rows)
+def labelled_addresses(spark: SparkSession) -> DataFrame:
+    """The labelled sites as addresses, with hosts, endings and paths alike for both labels."""
+    rows = [
+        (f"https://{front}{site}.example.{end}/{path}", blocked)
+        for blocked, sites in ((1, BLOCKED_SITES), (0, ALLOWED_SITES))
+        for site in sites
+        for front, end, path in (("www.", "com", "en/1"), ("", "org", "de/2.html"), ("m.", "net", "fr/3/"))
+    ]
+    return spark.createDataFrame(rows, "url string, blocked int")
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every row of ``pages``."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    return judge_urls(pages, labelled_by_rules(pages)).select("page_id", "host", "path", "rule", "verdict")
+    return judge_urls(pages, labelled_addresses(spark)).select("page_id", "host", "path", "rule", "verdict")
