@@ -9,7 +9,7 @@ are therefore joined on equal parts, after each text has put aside its
 ``m - 1`` commonest ones: blank parts and parts of widespread passages.
 
 Texts with the same set are one node from the start.  First each node is
-compared with the smallest one that shares a part, which joins groups of
+compared with the most typical one that shares a part, which joins groups of
 copies with few comparisons; then nodes that share a part but are still in
 different components are compared with each other.  All comparisons are made on the
 whole sets.
@@ -74,7 +74,7 @@ def bands(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
         edges.append(max(edges[-1] + 1, edges[-1] * 3 // 2))
     above = np.array([*edges[1:], edges[-1] * 3 // 2 + 1])
     differ = (100 - percent) * 2 * (above - 1) // (100 + percent)
-    shared = 2 + differ // 6
+    shared = 2 + differ // 3
     return np.array(edges), differ + shared, shared
 
 
@@ -161,8 +161,10 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", word
     same = Window.partitionBy("part")
     shared = parts.withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same), "n": F.count("*").over(same)})
     shared = shared.where("low < high").select("part", "node", "band", "spare", "n").distinct()
-    common = F.row_number().over(Window.partitionBy("node", "band").orderBy(F.desc("n"), "part"))
-    kept = shared.withColumn("place", common).where("place > spare").select("part", "node").checkpoint()
+    of_node = Window.partitionBy("node", "band")
+    common = F.row_number().over(of_node.orderBy(F.desc("n"), "part"))
+    shared = shared.withColumns({"place": common, "weight": F.sum("n").over(of_node)}).drop("n").checkpoint()
+    kept = shared.where("place > spare").drop("place", "spare")
 
     def linked(pairs: DataFrame) -> DataFrame:
         pairs = pairs.distinct().checkpoint()
@@ -174,14 +176,26 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", word
         sets = annotate(again, "text", [], {"node": LongType(), "shingles": ArrayType(LongType())}, collect).dropDuplicates(["node"])
         return similar_pairs(pairs, sets, percent)
 
-    near = kept.withColumn("a", F.min("node").over(same)).where("a < node").select("a", F.col("node").alias("b"))
+    # The original of many copies has the commonest parts, so it is the one that they are compared with.
+    centre = F.max(F.struct("weight", "node")).over(same)["node"]
+    near = kept.withColumn("centre", centre).where("centre <> node").select(F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b"))
     first = linked(near).checkpoint()
     stars = connected(first)
     placed = kept.join(stars.select(F.col("a").alias("node"), F.col("b").alias("root")), "node", "left")
     placed = placed.withColumn("root", F.coalesce("root", "node"))
-    mixed = placed.withColumns({"low": F.min("root").over(same), "high": F.max("root").over(same)}).where("low < high").select("part", "node", "root").checkpoint()
-    other = mixed.select("part", F.col("node").alias("b"), F.col("root").alias("other"))
-    apart = mixed.join(other, "part").where("node < b AND root <> other").select(F.col("node").alias("a"), "b")
+    mixed = placed.withColumns({"low": F.min("root").over(same), "high": F.max("root").over(same)}).where("low < high")
+    mixed = mixed.select("part", "node", "band", "root").checkpoint()
+    # The join itself holds the two sketches against each other: too many differing parts rule a pair out.
+    open_ = mixed.select("node", "band").distinct()
+    sketches = shared.join(open_, ["node", "band"], "left_semi").groupBy("node", "band").agg(F.collect_list("part").alias("sketch"))
+    sizes = measured.select("node", F.col("n_shingles").alias("size")).distinct()
+    one = mixed.join(sketches, ["node", "band"]).join(sizes, "node").checkpoint()
+    two = one.select("part", *(F.col(c).alias(f"{c}_b") for c in ("node", "root", "sketch", "size")))
+    number = F.lit([int(n) for n in bands(percent, 2 * (measured.agg(F.max("n_shingles")).first()[0] or 1))[1]])
+    differ = F.floor((100 - percent) * (F.col("size") + F.col("size_b")) / (100 + percent))
+    able = F.size(F.array_intersect("sketch", "sketch_b")) >= F.get(number, F.col("band")) - differ
+    apart = one.join(two, (one.part == two.part) & (F.col("node") < F.col("node_b")) & (F.col("root") != F.col("root_b")) & able)
+    apart = apart.select(F.col("node").alias("a"), F.col("node_b").alias("b"))
     roots = connected(first.union(linked(apart.join(near, ["a", "b"], "left_anti"))))
 
     placed = measured.join(roots.select(F.col("a").alias("node"), F.col("b").alias("root")), "node", "left")
