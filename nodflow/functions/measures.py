@@ -24,9 +24,10 @@ def rounded_mean_expr(s: str, n: str) -> str:
 
     Computed as an integer division of ``s * 10^6 + n / 2 * 10^4`` by
     ``n * 10^4``, so the result is exact however large ``n`` is; NULL when
-    ``n`` is 0.
+    ``n`` is 0.  Means too large for a 64-bit quotient are divided as decimals.
     """
-    return f"CAST(sign({s}) * ((abs({s}) * 1000000 + 5000 * {n}) div nullif(10000 * {n}, 0)) AS DOUBLE) / 100"
+    whole = f"CAST(sign({s}) * ((abs({s}) * 1000000 + 5000 * {n}) div nullif(10000 * {n}, 0)) AS DOUBLE) / 100"
+    return f"CASE WHEN abs({s}) < 90000000000000000BD * {n} THEN {whole} ELSE CAST({s} / nullif({n}, 0) AS DOUBLE) END"
 
 
 def exact_sum_expr(name: str) -> str:

@@ -93,7 +93,7 @@ def parse_date_either_expr(x: str) -> str:
 
 
 def week_start_expr(d: str) -> str:
-    return f"date_sub({d}, dayofweek({d}) - 1)"
+    return f"date_sub(next_day({d}, 'SUN'), 7)"
 
 
 def county_label(name: str) -> Column:

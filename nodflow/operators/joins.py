@@ -7,32 +7,24 @@ from pyspark.sql import functions as F
 
 from nodflow.session import shared_root
 
+#: Largest side that is sent to every executor.
+MAX_BROADCAST_BYTES = 64 << 20
+
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str, max_rows: int) -> DataFrame:
     """Join ``big`` with a side expected to be small, broadcasting it only after counting it.
 
     The small side is checkpointed to the session's shared checkpoint folder
     (computed once, no lineage back to the big input if an executor is
-    lost), counted, and broadcast when it holds at most ``max_rows`` rows;
-    otherwise the join is left to the planner (a shuffle join that adaptive
+    lost), measured, and broadcast when it holds at most ``max_rows`` rows and
+    MAX_BROADCAST_BYTES; otherwise the join is left to the planner (a shuffle join that adaptive
     execution can split when a key is skewed).
     """
     shared_root(small.sparkSession)
     small = small.checkpoint(eager=True)
-    if small.count() <= max_rows:
+    texts = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in small.dtypes if kind == "string"]
+    width = sum(texts, F.lit(16 * len(small.columns)))
+    rows, size = small.agg(F.count(F.lit(1)), F.sum(width.cast("long"))).first()
+    if rows <= max_rows and (size or 0) <= MAX_BROADCAST_BYTES:
         small = F.broadcast(small)
     return big.join(small, on, how)
-
-
-def spread_if_narrow(df: DataFrame, target: int | None = None) -> DataFrame:
-    """Spread a relation over the cluster's cores when its scan yields fewer partitions.
-
-    Meant for CPU-heavy per-row work (CSV parsing) over a small input whose
-    few row groups would keep most cores idle.  A large input already has at
-    least as many partitions as cores and is returned unchanged, so no
-    shuffle is ever added at scale.
-    """
-    target = target or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

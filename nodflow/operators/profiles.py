@@ -2,12 +2,14 @@
 
 Exact quantiles come from running counts over range partitions (see
 ``quantiles``), so no group's values are ever gathered in one task.  The approximate variants
-use mergeable sketches (Greenwald-Khanna quantiles, HyperLogLog++, a
+use mergeable sketches (Greenwald-Khanna quantiles, HyperLogLog, a
 frequent-items sketch) so their memory is fixed regardless of group size.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,13 +47,17 @@ def approx_ltv_quantiles(staged: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def approx_distinct_parcels(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Dated filings per county and month with a HyperLogLog++ estimate of distinct parcels."""
+def approx_distinct_parcels(staged: DataFrame, size: int = 14) -> DataFrame:
+    """Dated filings per county and month with a HyperLogLog estimate of distinct parcels.
+
+    The sketch has 2 ** ``size`` registers, enough for 5% in groups of any size.
+    It ignores empty text, so every parcel number gets a prefix.
+    """
     return (
         staged.groupBy("county_name", F.trunc("recording_date", "month").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("nod_count"),
-            F.approx_count_distinct("apn", rsd).cast("double").alias("approx_parcels"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("#"), "apn"), size)).cast("double").alias("approx_parcels"),
         )
         .where(F.col("month").isNotNull())
     )
@@ -60,7 +66,6 @@ def approx_distinct_parcels(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
 def approx_top_lenders(
     staged: DataFrame,
     report_share: float = 0.0125,
-    max_reported: int = 100,
     tracked: int = 10000,
 ) -> DataFrame:
     """Heavy-hitter lenders across counties with estimated filing counts.
@@ -71,9 +76,11 @@ def approx_top_lenders(
     reported, so every lender above 2% of N appears and none below 0.5% does.
     """
     named = filter_lender_present(staged)
+    # No more lenders than this can have an estimate of report_share of N.
+    most = min(tracked, math.ceil(1 / max(report_share - 3.5 / tracked, 1 / tracked)))
     sketch = named.agg(
         F.count(F.lit(1)).alias("n"),
-        F.expr(f"approx_top_k(lender_name, {max_reported}, {tracked})").alias("top"),
+        F.expr(f"approx_top_k(lender_name, {most}, {tracked})").alias("top"),
     )
     return (
         sketch.select("n", F.explode("top").alias("t"))

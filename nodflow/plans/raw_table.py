@@ -10,6 +10,7 @@ vendor feed's loader does.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -39,8 +40,16 @@ def _write_raw(raw: DataFrame, writer_path: str, mode: str) -> int:
 
 
 def load_append(records: DataFrame, raw_dir: str, ingest_date: dt.date) -> int:
-    """Append records to the raw table as one load; returns the rows written."""
-    return _write_raw(ingest_layout(records, ingest_date), raw_dir, "append")
+    """Append records to the raw table as one load; returns the rows written.
+
+    A load without rows leaves an empty file with the table's columns, so that
+    the location can be read.
+    """
+    raw = ingest_layout(records, ingest_date)
+    rows = _write_raw(raw, raw_dir, "append")
+    if not rows:
+        raw.drop("ingest_date").limit(0).write.mode("append").parquet(f"{raw_dir.rstrip('/')}/ingest_date={ingest_date}")
+    return rows
 
 
 def load_replace(records: DataFrame, table_root: str, ingest_date: dt.date) -> tuple[str, int]:
@@ -92,20 +101,31 @@ def daily_append(
     return load_append(file_records(lines), raw_dir, ingest_date or today)
 
 
-def scan_history(spark: SparkSession, root: str, name_glob: str = FEED_FILE_GLOB, strict: bool = False) -> DataFrame:
-    """Typed records of every feed file under ``root/<folder>/`` matching ``name_glob``.
+def checked_records(lines: DataFrame, on_rejected: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Typed records of all landed feed files, which must load whole.
 
-    Files with a bad data line are left out whole; with ``strict`` any such
-    file fails the scan instead.
+    A file with a bad data line fails the call.  Given ``on_rejected``, such
+    files are left out instead, and it receives the table of them (as
+    ``validate_feed_files`` describes them) to store or report.
     """
-    lines = landed_lines(spark, root, name_glob)
-    if strict:
-        bad = validate_feed_files(lines).where(F.col("matches") & ~F.col("loadable")).limit(1).collect()
-        if bad:
-            raise ValueError(f"feed file {bad[0]['file_path']} has a bad line at {bad[0]['first_bad_line']}")
+    rejected = validate_feed_files(lines).where(F.col("matches") & ~F.col("loadable"))
+    if on_rejected:
+        on_rejected(rejected)
+    elif bad := rejected.limit(1).collect():
+        raise ValueError(f"feed file {bad[0]['file_path']} has a bad line at {bad[0]['first_bad_line']}")
     return accepted_records(lines)
 
 
+def scan_history(
+    spark: SparkSession,
+    root: str,
+    name_glob: str = FEED_FILE_GLOB,
+    on_rejected: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
+    """Typed records of every feed file under ``root/<folder>/`` matching ``name_glob`` (see checked_records)."""
+    return checked_records(landed_lines(spark, root, name_glob), on_rejected)
+
+
 def scan_day(spark: SparkSession, root: str, folder: str, day: dt.date) -> DataFrame:
     """Typed records of one drop folder's feed file for ``day``; a missing or bad file raises."""
     path = day_file_path(folder, day)

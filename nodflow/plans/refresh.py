@@ -13,9 +13,11 @@ version stays live until the new one is complete.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -167,34 +169,27 @@ def incremental_week_upsert(
 ) -> DataFrame:
     """Merge newly landed records into the stored weekly mart; returns the stored mart.
 
-    New records are the accepted records of landed files not yet in the raw
-    table.  They are appended to the raw table, reduced to weekly state,
-    and merged only into the months they touch: those month partitions are
-    rewritten (dynamic partition overwrite), every other partition and row
-    is left as it was.  The result equals a full rebuild.
+    New records are the accepted records of landed files that neither the raw
+    table nor ``append_dir`` holds yet; they are appended to ``append_dir``.
+    Everything there is what landed since the weekly state was built: it is
+    reduced to the same state and added to the stored one, and the sum is
+    published as a new version of the weekly mart.  The stored state itself stays
+    as it is, so a repeated run changes nothing and a run after one that
+    stopped half-way completes it.  The result equals a full rebuild.
     """
     ingest_date = ingest_date or dt.datetime.now(dt.timezone.utc).date()
     shared_root(spark)
-    loaded_files = read_raw(spark, raw_paths).select(F.col("source_file").alias("file_path")).distinct()
+    known = [p for p in raw_paths if p != append_dir]
+    with contextlib.suppress(AnalysisException):  # nothing appended yet
+        read_raw(spark, [append_dir])
+        known.append(append_dir)
+    loaded_files = read_raw(spark, known).select(F.col("source_file").alias("file_path")).distinct()
     fresh = join_small(lines, loaded_files, "file_path", "left_anti", max_broadcast_files)
-    records = accepted_records(fresh).checkpoint(eager=True)
-    load_append(records, append_dir, ingest_date)
-
-    delta = with_week_month(county_week_state(stage_filings(ingest_layout(records, ingest_date))))
-    delta = delta.checkpoint(eager=True)
-    months = [r["week_month"] for r in delta.select("week_month").distinct().collect()]
-    state_root = f"{warehouse.rstrip('/')}/{STATE_TABLE}"
-    version = current_version(spark, state_root)
-    if months:
-        old = spark.read.parquet(version).where(F.col("week_month").isin(months)).drop("week_month")
-        merged = with_week_month(merge_states(old, delta.drop("week_month"))).checkpoint(eager=True)
-        (
-            merged.repartition("week_month")
-            .sortWithinPartitions("week_month", "county_name")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("week_month")
-            .parquet(version)
-        )
-    return state_to_mart(read_current(spark, state_root))
+    load_append(accepted_records(fresh), append_dir, ingest_date)
+
+    root = warehouse.rstrip("/")
+    base = read_current(spark, f"{root}/{STATE_TABLE}").drop("week_month")
+    merged = merge_states(base, county_week_state(stage_filings(read_raw(spark, [append_dir]))))
+    write_monthly(state_to_mart(merged), f"{root}/{MART_TABLES['county_week']}")
+    return read_current(spark, f"{root}/{MART_TABLES['county_week']}").select(*COUNTY_WEEK_COLUMNS)
 

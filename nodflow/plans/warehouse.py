@@ -114,9 +114,15 @@ def load_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill: replace the raw table with every loadable landed file, as one load day."""
-    root = f"{run_folder(spark, 'backfill')}/raw"
-    records = landing.accepted_records(landed_lines(spark, data_dir))
+    """Backfill: replace the raw table with every loadable landed file, as one load day.
+
+    The files that can't load are listed in the table ``rejected`` beside it.
+    """
+    folder = run_folder(spark, "backfill")
+    root = f"{folder}/raw"
+    records = raw_table.checked_records(
+        landed_lines(spark, data_dir), lambda rejected: rejected.write.parquet(f"{folder}/rejected")
+    )
     raw_table.load_replace(records, root, LOAD_DAY)
     return read_raw(spark, [storage.current_version(spark, root)])
 

@@ -13,7 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nodflow.schema import FEED_FIELDS, LOAD_COLUMNS
+from nodflow.schema import FEED_FIELDS, LOAD_COLUMNS, raw_schema
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -34,8 +34,9 @@ def read_raw(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
     Each location is read on its own (a location partitioned by ingest_date
     and a flat one cannot share a scan) and the parts are unioned by name.
+    A location that holds no rows yet reads as an empty part.
     """
     if isinstance(paths, str):
         paths = [paths]
-    parts = [spark.read.parquet(p).select(*RAW_COLUMNS) for p in paths]
+    parts = [spark.read.schema(raw_schema()).parquet(p).select(*RAW_COLUMNS) for p in paths]
     return reduce(lambda a, b: a.unionByName(b), parts)

@@ -142,22 +142,34 @@ def test_daily_refresh_and_retry(spark, tmp_path, sf001):
 def test_incremental_upsert_equals_full_rebuild(spark, tmp_path, sf001):
     raw_paths = [table_path(sf001, "nod_feed")]
     wh = str(tmp_path / "wh")
-    first = refresh.build_week_state(spark, raw_paths, wh)
-    before = {d: os.listdir(os.path.join(first.replace("file:", ""), d))
-              for d in os.listdir(first.replace("file:", "")) if d.startswith("week_month=")}
+    refresh.build_week_state(spark, raw_paths, wh)
     lines = landed_lines(spark, sf001)
     merged = refresh.incremental_week_upsert(spark, lines, raw_paths, str(tmp_path / "app"), wh, dt.date(2027, 1, 8))
     appended = read_raw(spark, [str(tmp_path / "app")])
     want = _full_rebuild(spark, sf001, appended)
     assert rows_equal(rows(merged), rows(want))[0]
-    after = {d: os.listdir(os.path.join(first.replace("file:", ""), d))
-             for d in os.listdir(first.replace("file:", "")) if d.startswith("week_month=")}
-    new_weeks = staging.filter_dated(staging.stage_filings(appended)).select(
-        F.trunc(F.expr("date_sub(recording_date, dayofweek(recording_date) - 1)"), "month").alias("m")
-    ).distinct()
-    touched = {f"week_month={r.m}" for r in new_weeks.collect()}
-    assert touched
-    for d in before:
-        if d not in touched:
-            assert before[d] == after[d], d
-    assert any(before[d] != after[d] for d in touched if d in before)
+    stored = refresh.read_current(spark, f"{wh}/mart_county_week").drop("week_month")
+    assert rows_equal(rows(stored), rows(want))[0]
+    again = refresh.incremental_week_upsert(spark, lines, raw_paths, str(tmp_path / "app"), wh, dt.date(2027, 1, 8))
+    assert read_raw(spark, [str(tmp_path / "app")]).count() == appended.count()
+    assert rows_equal(rows(again), rows(want))[0]
+
+
+def test_incremental_upsert_completes_a_run_that_stopped_after_the_append(spark, tmp_path, sf0001):
+    raw_paths, wh, app = [table_path(sf0001, "nod_feed")], str(tmp_path / "wh"), str(tmp_path / "app")
+    refresh.build_week_state(spark, raw_paths, wh)
+    lines = landed_lines(spark, sf0001)
+    loaded = read_raw(spark, raw_paths).select(F.col("source_file").alias("file_path")).distinct()
+    raw_table.load_append(landing.accepted_records(lines.join(loaded, "file_path", "left_anti")), app, dt.date(2027, 1, 8))
+    merged = refresh.incremental_week_upsert(spark, lines, raw_paths, app, wh, dt.date(2027, 1, 8))
+    want = marts.mart_county_week(staging.stage_filings(read_raw(spark, [*raw_paths, app])))
+    assert rows_equal(rows(merged), rows(want))[0]
+
+
+def test_refresh_after_a_file_without_data_lines(spark, tmp_path, sf0001):
+    header = spark.createDataFrame([("drop_00/RETRAN_NODs_2026-04-02.csv", 1, "ltv,APN" + ",x" * 107)], "file_path string, line_no int, line string")
+    summary = refresh.daily_refresh(
+        spark, header, "drop_00", [table_path(sf0001, "nod_feed")], str(tmp_path / "app"), str(tmp_path / "wh"),
+        day=dt.date(2026, 4, 2), ingest_date=dt.date(2027, 1, 8),
+    )
+    assert summary.where("mart_rows > 0").count() == 3

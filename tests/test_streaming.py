@@ -71,7 +71,12 @@ def test_stream_ingest_equals_a_backfill(spark, tmp_path):
     day = dt.date(2027, 1, 8)
     summary = ingest.stream_ingest(spark, str(root), str(tmp_path / "raw"), str(tmp_path / "cp"), str(tmp_path / "wh"), (), day)
     got = {r.mart: (r.mart_rows, r.nod_total) for r in summary.collect()}
-    backfill = raw_table.ingest_layout(raw_table.scan_history(spark, str(root)), day)
+    land(root, "RETRAN_NODs_2026-04-03.csv", [HEADER, "1,2"])
+    rejected = []
+    with pytest.raises(ValueError):
+        raw_table.scan_history(spark, str(root))
+    backfill = raw_table.ingest_layout(raw_table.scan_history(spark, str(root), on_rejected=lambda bad: rejected.extend(bad.collect())), day)
+    assert [r.file_path for r in rejected] == ["drop_00/RETRAN_NODs_2026-04-03.csv"]
     weekly = marts.mart_county_week(staging.stage_filings(backfill))
     assert got["county_week"] == (weekly.count(), 3)
     streamed = read_raw(spark, [str(tmp_path / "raw")])
