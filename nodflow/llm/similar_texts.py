@@ -32,6 +32,8 @@ from nodflow.sources.tables import read_table
 
 #: Nodes (16 bytes each) that are broadcast at most; more are joined by a shuffle.
 BROADCAST_NODES = 1_000_000
+#: Length of the sketches that rule out pairs before their sets are read.
+BITS = 512
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,6 +69,17 @@ def nodes_of(of: np.ndarray, hashes: np.ndarray, texts: int) -> tuple[np.ndarray
     return sizes, mix(running[ends] - running[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
 
 
+def parity_bits(of: np.ndarray, hashes: np.ndarray, texts: int) -> np.ndarray:
+    """A sketch of BITS for each text in which every shingle flips one.
+
+    Two sketches differ in no more bits than the sets in shingles.
+    """
+    sketch = np.zeros(texts * BITS // 64, np.uint64)
+    bit = hashes % np.uint64(BITS)
+    np.bitwise_xor.at(sketch, of * (BITS // 64) + (bit >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bit & np.uint64(63)))
+    return sketch.view(np.int64)
+
+
 def bands(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Lower size bounds of the bands, and for each its number of parts and how many of them similar texts share."""
     edges = [1]
@@ -74,7 +87,7 @@ def bands(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
         edges.append(max(edges[-1] + 1, edges[-1] * 3 // 2))
     above = np.array([*edges[1:], edges[-1] * 3 // 2 + 1])
     differ = (100 - percent) * 2 * (above - 1) // (100 + percent)
-    shared = 2 + differ // 3
+    shared = 2 + differ // 6
     return np.array(edges), differ + shared, shared
 
 
@@ -131,8 +144,13 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", word
 
     def measure():
         def run(texts: pa.Array) -> list[pa.Array]:
-            found = [nodes_of(*shingle_sets(d, o, words), len(o) - 1) for _, _, d, o in text_slices(texts)]
-            return [pa.array(np.concatenate([f[k] for f in found]) if found else [], pa.int64()) for k in (0, 1)]
+            sizes, nodes, bits = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for _, _, data, offsets in text_slices(texts):
+                sets = shingle_sets(data, offsets, words)
+                size, node = nodes_of(*sets, len(offsets) - 1)
+                sizes.append(size), nodes.append(node), bits.append(parity_bits(*sets, len(offsets) - 1))
+            ends = pa.array(np.arange(len(texts) + 1, dtype=np.int32) * (BITS // 64), pa.int32())
+            return [*(pa.array(np.concatenate(x)) for x in (sizes, nodes)), pa.ListArray.from_arrays(ends, pa.array(np.concatenate(bits)))]
 
         return run
 
@@ -156,15 +174,15 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", word
                 for columns in sketch_rows(*shingle_sets(data, offsets, words), len(offsets) - 1, percent):
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["part", "node", "band", "spare"])
 
-    measured = annotate(rows, "text", ["doc_id"], {"n_shingles": LongType(), "node": LongType()}, measure).checkpoint()
+    measured = annotate(rows, "text", ["doc_id"], {"n_shingles": LongType(), "node": LongType(), "bits": ArrayType(LongType())}, measure).checkpoint()
     parts = rows.select("text").mapInArrow(sketch, "part long, node long, band int, spare int")
     same = Window.partitionBy("part")
     shared = parts.withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same), "n": F.count("*").over(same)})
     shared = shared.where("low < high").select("part", "node", "band", "spare", "n").distinct()
     of_node = Window.partitionBy("node", "band")
     common = F.row_number().over(of_node.orderBy(F.desc("n"), "part"))
-    shared = shared.withColumns({"place": common, "weight": F.sum("n").over(of_node)}).drop("n").checkpoint()
-    kept = shared.where("place > spare").drop("place", "spare")
+    shared = shared.withColumns({"place": common, "weight": F.sum("n").over(of_node)})
+    kept = shared.where("place > spare").select("part", "node", "weight").checkpoint()
 
     def linked(pairs: DataFrame) -> DataFrame:
         pairs = pairs.distinct().checkpoint()
@@ -184,16 +202,13 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", word
     placed = kept.join(stars.select(F.col("a").alias("node"), F.col("b").alias("root")), "node", "left")
     placed = placed.withColumn("root", F.coalesce("root", "node"))
     mixed = placed.withColumns({"low": F.min("root").over(same), "high": F.max("root").over(same)}).where("low < high")
-    mixed = mixed.select("part", "node", "band", "root").checkpoint()
-    # The join itself holds the two sketches against each other: too many differing parts rule a pair out.
-    open_ = mixed.select("node", "band").distinct()
-    sketches = shared.join(open_, ["node", "band"], "left_semi").groupBy("node", "band").agg(F.collect_list("part").alias("sketch"))
-    sizes = measured.select("node", F.col("n_shingles").alias("size")).distinct()
-    one = mixed.join(sketches, ["node", "band"]).join(sizes, "node").checkpoint()
-    two = one.select("part", *(F.col(c).alias(f"{c}_b") for c in ("node", "root", "sketch", "size")))
-    number = F.lit([int(n) for n in bands(percent, 2 * (measured.agg(F.max("n_shingles")).first()[0] or 1))[1]])
-    differ = F.floor((100 - percent) * (F.col("size") + F.col("size_b")) / (100 + percent))
-    able = F.size(F.array_intersect("sketch", "sketch_b")) >= F.get(number, F.col("band")) - differ
+    mixed = mixed.select("part", "node", "root").checkpoint()
+    # The join itself holds two sketches against each other: too many differing bits rule a pair out.
+    sketches = measured.select("node", F.col("n_shingles").alias("size"), "bits").dropDuplicates(["node"])
+    one = mixed.join(sketches, "node").checkpoint()
+    two = one.select("part", *(F.col(c).alias(f"{c}_b") for c in ("node", "root", "size", "bits")))
+    apart_bits = sum((F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(BITS // 64)), F.lit(0))
+    able = apart_bits * (100 + percent) <= (100 - percent) * (F.col("size") + F.col("size_b"))
     apart = one.join(two, (one.part == two.part) & (F.col("node") < F.col("node_b")) & (F.col("root") != F.col("root_b")) & able)
     apart = apart.select(F.col("node").alias("a"), F.col("node_b").alias("b"))
     roots = connected(first.union(linked(apart.join(near, ["a", "b"], "left_anti"))))
