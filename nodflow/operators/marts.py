@@ -9,10 +9,8 @@ decimals and rounded half away from zero to two places.  Each mart is one
 partial aggregate, one exchange and one final aggregate; partial
 aggregation collapses a hot county before the shuffle.
 
-Filters on a parsed date are applied to the grouped result: an undated row
-has no week, so it lands in the NULL-week group, which is dropped.
-Filtering before grouping would make Spark parse every date twice (once in
-the filter it pushes below the projection, once in the projection).
+Undated rows have no week: they form a group of their own, which is dropped
+after grouping (see ``dated_groups``), so each date is parsed once.
 """
 
 from __future__ import annotations
@@ -22,6 +20,7 @@ from pyspark.sql import functions as F
 
 from nodflow.functions.measures import exact_mean, exact_mean_sql, exact_total, exact_total_sql
 from nodflow.functions.parsing import week_start, week_start_sql
+from nodflow.operators.grouping import dated_groups
 from nodflow.operators.staging import (
     STAGED_FILINGS_SQL,
     filter_city_present,
@@ -37,15 +36,13 @@ LENDER_COLUMNS = ("county_name", "lender_name", "nod_count", "avg_loan_amt", "av
 
 def mart_county_week(staged: DataFrame) -> DataFrame:
     """Weekly filing counts and rounded means per county (weeks start on Sunday)."""
-    return (
-        staged.groupBy(week_start("recording_date").alias("week_start"), "county_name")
-        .agg(
-            F.count(F.lit(1)).alias("nod_count"),
-            exact_mean("loan_amt").alias("avg_loan_amt"),
-            exact_mean("ltv").alias("avg_ltv"),
-            exact_mean("min_bid").alias("avg_min_bid"),
-        )
-        .where(F.col("week_start").isNotNull())
+    return dated_groups(
+        staged.groupBy(week_start("recording_date").alias("week_start"), "county_name"),
+        "recording_date",
+        F.count(F.lit(1)).alias("nod_count"),
+        exact_mean("loan_amt").alias("avg_loan_amt"),
+        exact_mean("ltv").alias("avg_ltv"),
+        exact_mean("min_bid").alias("avg_min_bid"),
     )
 
 

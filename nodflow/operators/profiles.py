@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nodflow.functions.measures import exact_mean, exact_mean_sql
+from nodflow.operators.grouping import dated_groups
 from nodflow.operators.quantiles import exact_quantiles
 from nodflow.operators.staging import filter_lender_present, with_staged
 from nodflow.schema import STAGED_SCHEMA_DDL
@@ -53,13 +54,11 @@ def approx_distinct_parcels(staged: DataFrame, size: int = 14) -> DataFrame:
     The sketch has 2 ** ``size`` registers, enough for 5% in groups of any size.
     It ignores empty text, so every parcel number gets a prefix.
     """
-    return (
-        staged.groupBy("county_name", F.trunc("recording_date", "month").alias("month"))
-        .agg(
-            F.count(F.lit(1)).alias("nod_count"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("#"), "apn"), size)).cast("double").alias("approx_parcels"),
-        )
-        .where(F.col("month").isNotNull())
+    return dated_groups(
+        staged.groupBy("county_name", F.trunc("recording_date", "month").alias("month")),
+        "recording_date",
+        F.count(F.lit(1)).alias("nod_count"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("#"), "apn"), size)).cast("double").alias("approx_parcels"),
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from nodflow.functions.measures import exact_mean, exact_mean_sql, exact_total, exact_total_sql
 from nodflow.functions.parsing import week_start, week_start_sql
+from nodflow.operators.grouping import dated_groups
 from nodflow.operators.marts import CITY_MART_SQL, COUNTY_WEEK_MART_SQL, LENDER_MART_SQL
 from nodflow.operators.ranking import rank_within
 from nodflow.operators.staging import (
@@ -139,35 +140,34 @@ def weekly_trend_slope(weekly: DataFrame) -> DataFrame:
 
 def county_month_summary(staged: DataFrame) -> DataFrame:
     """Dated filings per county and month: rows, distinct parcels, rounded mean and total loan."""
-    return (
-        staged.groupBy("county_name", F.trunc("recording_date", "month").alias("month"))
-        .agg(
-            F.count(F.lit(1)).alias("nod_count"),
-            F.countDistinct("apn").alias("parcels"),
-            exact_mean("loan_amt").alias("avg_loan_amt"),
-            exact_total("loan_amt").alias("total_loan_amt"),
-        )
-        .where(F.col("month").isNotNull())
+    return dated_groups(
+        staged.groupBy("county_name", F.trunc("recording_date", "month").alias("month")),
+        "recording_date",
+        F.count(F.lit(1)).alias("nod_count"),
+        F.countDistinct("apn").alias("parcels"),
+        exact_mean("loan_amt").alias("avg_loan_amt"),
+        exact_total("loan_amt").alias("total_loan_amt"),
     )
 
 
 def lender_week_trend(staged: DataFrame) -> DataFrame:
     """Dated filings per lender (across counties) and week, with rounded total loan."""
-    return (
-        filter_lender_present(staged)
-        .groupBy("lender_name", week_start("recording_date").alias("week_start"))
-        .agg(F.count(F.lit(1)).alias("nod_count"), exact_total("loan_amt").alias("total_loan_amt"))
-        .where(F.col("week_start").isNotNull())
+    return dated_groups(
+        filter_lender_present(staged).groupBy("lender_name", week_start("recording_date").alias("week_start")),
+        "recording_date",
+        F.count(F.lit(1)).alias("nod_count"),
+        exact_total("loan_amt").alias("total_loan_amt"),
     )
 
 
 def city_week_counts(staged: DataFrame) -> DataFrame:
     """Dated filings per county, city and week."""
-    return (
-        filter_city_present(staged)
-        .groupBy("county_name", "property_city", week_start("recording_date").alias("week_start"))
-        .agg(F.count(F.lit(1)).alias("nod_count"))
-        .where(F.col("week_start").isNotNull())
+    return dated_groups(
+        filter_city_present(staged).groupBy(
+            "county_name", "property_city", week_start("recording_date").alias("week_start")
+        ),
+        "recording_date",
+        F.count(F.lit(1)).alias("nod_count"),
     )
 
 
@@ -186,14 +186,12 @@ def ltv_band_counts(staged: DataFrame) -> DataFrame:
 
 def sale_calendar(staged: DataFrame) -> DataFrame:
     """Scheduled trustee sales per county and sale week, with the rounded total of known minimum bids."""
-    return (
-        staged.groupBy("county_name", week_start("sale_date").alias("sale_week"))
-        .agg(
-            F.count(F.lit(1)).alias("sales"),
-            F.count("min_bid").alias("with_min_bid"),
-            exact_total("min_bid").alias("total_min_bid"),
-        )
-        .where(F.col("sale_week").isNotNull())
+    return dated_groups(
+        staged.groupBy("county_name", week_start("sale_date").alias("sale_week")),
+        "sale_date",
+        F.count(F.lit(1)).alias("sales"),
+        F.count("min_bid").alias("with_min_bid"),
+        exact_total("min_bid").alias("total_min_bid"),
     )
 
 

@@ -2,13 +2,14 @@
 
 Stored tables live under a caller-supplied warehouse folder:
 
-* ``<warehouse>/mart_county_week`` partitioned by ``week_month``;
-* ``<warehouse>/mart_city`` and ``<warehouse>/mart_lender`` ordered by county;
+* ``<warehouse>/marts`` the marts, as versions that hold a folder for each mart:
+  ``mart_county_week`` partitioned by ``week_month``, ``mart_city`` and
+  ``mart_lender`` ordered by county (``read_mart`` finds the live ones);
 * ``<warehouse>/county_week_state`` the weekly mart with the exact sums and
   counts behind its means, so new records merge without a rescan.
 
-Each full rebuild writes new versions (see ``storage``); the previous
-version stays live until the new one is complete.
+Each full rebuild writes a new version (see ``storage``); the previous marts
+stay live until all the new ones are complete, then all switch at once.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from nodflow.functions.measures import exact_count_expr, exact_sum_expr, mean_from_parts
 from nodflow.functions.parsing import week_start
+from nodflow.operators.grouping import dated_groups
 from nodflow.operators.joins import join_small
 from nodflow.operators.landing import accepted_records
 from nodflow.operators.marts import COUNTY_WEEK_COLUMNS
@@ -30,9 +32,9 @@ from nodflow.operators.rollup import mart_rollup, split_rollup
 from nodflow.operators.staging import publish_view, stage_filings
 from nodflow.plans.raw_table import daily_append, ingest_layout, load_append
 from nodflow.plans.storage import (
-    current_version,
+    finish_version,
+    new_version_path,
     read_current,
-    with_week_month,
     write_clustered,
     write_monthly,
 )
@@ -40,6 +42,7 @@ from nodflow.session import shared_root
 from nodflow.sources.tables import read_raw
 
 MART_TABLES = {"county_week": "mart_county_week", "city": "mart_city", "lender": "mart_lender"}
+MARTS = "marts"
 STATE_TABLE = "county_week_state"
 STAGING_VIEW = "stg_filings"
 
@@ -70,25 +73,30 @@ def refresh_models(
 
     The marts are computed in one pass (grouping sets), checkpointed to the
     shared checkpoint folder (mart-sized, and no rescan if an executor is
-    lost), then each is written as a new version.  Returns per-mart rows
-    and nod_count totals of the stored versions.
+    lost), then written as one new version.  If any write fails, all three keep
+    their previous contents.  Returns per-mart rows and nod_count totals.
     """
     shared_root(spark)
     staged = publish_view(spark, list(raw_paths), view_name)
     rollup = mart_rollup(staged).checkpoint(eager=True)
     marts = split_rollup(rollup)
-    root = warehouse.rstrip("/")
-    versions = {
-        "county_week": write_monthly(marts["county_week"], f"{root}/{MART_TABLES['county_week']}"),
-        "city": write_clustered(marts["city"], f"{root}/{MART_TABLES['city']}"),
-        "lender": write_clustered(marts["lender"], f"{root}/{MART_TABLES['lender']}"),
-    }
-    return mart_summary(spark, versions)
+    root = marts_root(warehouse)
+    version = new_version_path(root)
+    paths = {mart: f"{version}/{table}" for mart, table in MART_TABLES.items()}
+    write_monthly(marts["county_week"], root, path=paths["county_week"])
+    write_clustered(marts["city"], root, ("county_name", "property_city"), paths["city"])
+    write_clustered(marts["lender"], root, ("county_name", "lender_name"), paths["lender"])
+    finish_version(spark, version)
+    return mart_summary(spark, paths)
 
 
-def stored_mart_summary(spark: SparkSession, warehouse: str) -> DataFrame:
-    root = warehouse.rstrip("/")
-    return mart_summary(spark, {m: current_version(spark, f"{root}/{t}") for m, t in MART_TABLES.items()})
+def marts_root(warehouse: str) -> str:
+    return f"{warehouse.rstrip('/')}/{MARTS}"
+
+
+def read_mart(spark: SparkSession, warehouse: str, mart: str) -> DataFrame:
+    """A stored mart: ``county_week``, ``city`` or ``lender``."""
+    return read_current(spark, marts_root(warehouse), MART_TABLES[mart])
 
 
 def daily_refresh(
@@ -121,8 +129,8 @@ def county_week_state(staged: DataFrame) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("nod_count")]
     for m in MEASURES:
         aggs += [F.expr(exact_sum_expr(m)).alias(f"{m}_sum"), F.expr(exact_count_expr(m)).alias(f"{m}_n")]
-    grouped = staged.groupBy(week_start("recording_date").alias("week_start"), "county_name").agg(*aggs)
-    return grouped.where(F.col("week_start").isNotNull())
+    weeks = staged.groupBy(week_start("recording_date").alias("week_start"), "county_name")
+    return dated_groups(weeks, "recording_date", *aggs)
 
 
 def state_to_mart(state: DataFrame) -> DataFrame:
@@ -190,6 +198,7 @@ def incremental_week_upsert(
     root = warehouse.rstrip("/")
     base = read_current(spark, f"{root}/{STATE_TABLE}").drop("week_month")
     merged = merge_states(base, county_week_state(stage_filings(read_raw(spark, [append_dir]))))
-    write_monthly(state_to_mart(merged), f"{root}/{MART_TABLES['county_week']}")
-    return read_current(spark, f"{root}/{MART_TABLES['county_week']}").select(*COUNTY_WEEK_COLUMNS)
-
+    version = new_version_path(marts_root(warehouse))
+    write_monthly(state_to_mart(merged), marts_root(warehouse), path=f"{version}/{MART_TABLES['county_week']}")
+    finish_version(spark, version)
+    return read_mart(spark, warehouse, "county_week").select(*COUNTY_WEEK_COLUMNS)

@@ -4,6 +4,9 @@ A replaced table is a folder of versions.  Each rebuild writes a new version
 folder; the live version is the newest one whose write finished (it holds
 Spark's ``_SUCCESS`` marker).  Readers therefore keep the previous version
 until a new one is complete, and a failed rebuild leaves it untouched.
+
+Tables that change together share a root: a version then holds a folder for
+each table rewritten in it, and gets its marker when all of them are written.
 """
 
 from __future__ import annotations
@@ -56,22 +59,35 @@ def batch_folder(root: str, batch_id: int, prefix: str = "batch_id=") -> str:
     return f"{root.rstrip('/')}/{prefix}{batch_id:012d}"
 
 
-def current_version(spark: SparkSession, table_root: str) -> str:
-    """The live version of a table: its newest finished version."""
-    versions = complete_versions(spark, table_root)
-    if not versions:
-        raise FileNotFoundError(f"no complete version of table {table_root}")
-    return versions[-1]
+def finish_version(spark: SparkSession, version: str) -> None:
+    """Make a version with several tables the live one."""
+    fs, marker = _fs(spark, f"{version}/{SUCCESS_MARKER}")
+    fs.create(marker).close()
+
+
+def current_version(spark: SparkSession, table_root: str, table: str = "") -> str:
+    """The live version of a table: its newest finished version.
+
+    ``table`` names one of several tables under a shared root; it lives in the
+    newest finished version that holds it.
+    """
+    for version in reversed(complete_versions(spark, table_root)):
+        path = f"{version}/{table}".rstrip("/")
+        fs, folder = _fs(spark, path)
+        if fs.exists(folder):
+            return path
+    raise FileNotFoundError(f"no complete version of table {table_root} {table}".rstrip())
 
 
-def read_current(spark: SparkSession, table_root: str) -> DataFrame:
-    return spark.read.parquet(current_version(spark, table_root))
+def read_current(spark: SparkSession, table_root: str, table: str = "") -> DataFrame:
+    return spark.read.parquet(current_version(spark, table_root, table))
 
 
 def replace_table(
     df: DataFrame,
     table_root: str,
     *,
+    path: str | None = None,
     partition_by: Sequence[str] = (),
     sort_by: Sequence[str] = (),
     distribute_by: Sequence[str] = (),
@@ -80,9 +96,10 @@ def replace_table(
 
     ``distribute_by`` hash-partitions rows first (one file per partition value
     instead of one per task); ``sort_by`` orders rows within each file so
-    Parquet min/max statistics skip row groups on those columns.
+    Parquet min/max statistics skip row groups on those columns.  ``path``
+    places the rows in a version that is still being written.
     """
-    path = new_version_path(table_root)
+    path = path or new_version_path(table_root)
     out = df
     if distribute_by:
         out = out.repartition(*distribute_by)
@@ -95,17 +112,24 @@ def replace_table(
     return path
 
 
-def write_clustered(df: DataFrame, table_root: str, cluster_by: Sequence[str] = ("county_name",)) -> str:
-    """Fully rebuild a table with rows range-distributed and ordered by ``cluster_by``."""
+def write_clustered(
+    df: DataFrame, table_root: str, cluster_by: Sequence[str] = ("county_name",), path: str | None = None
+) -> str:
+    """Fully rebuild a table with rows range-distributed and ordered by ``cluster_by``.
+
+    Name the table's whole key, so that the rows of one large county are dealt to several tasks.
+    """
     clustered = df.repartitionByRange(*cluster_by)
-    return replace_table(clustered, table_root, sort_by=cluster_by)
+    return replace_table(clustered, table_root, path=path, sort_by=cluster_by)
 
 
 def with_week_month(weekly: DataFrame) -> DataFrame:
     return weekly.withColumn("week_month", F.trunc("week_start", "month"))
 
 
-def write_monthly(weekly: DataFrame, table_root: str, cluster_by: Sequence[str] = ("county_name",)) -> str:
+def write_monthly(
+    weekly: DataFrame, table_root: str, cluster_by: Sequence[str] = ("county_name",), path: str | None = None
+) -> str:
     """Fully rebuild the weekly mart partitioned by the month its week starts in.
 
     Rows are distributed by month so each month folder gets one file, and
@@ -114,6 +138,7 @@ def write_monthly(weekly: DataFrame, table_root: str, cluster_by: Sequence[str]
     return replace_table(
         with_week_month(weekly),
         table_root,
+        path=path,
         partition_by=("week_month",),
         distribute_by=("week_month",),
         sort_by=("week_month", *cluster_by),
@@ -126,13 +151,14 @@ def read_weekly_range(
     from_date: dt.date,
     to_date: dt.date,
     counties: Sequence[str] | None = None,
+    table: str = "",
 ) -> DataFrame:
     """Rows of the stored weekly mart with week_start in [from_date, to_date] and a listed county.
 
     The range is first turned into a predicate on the month partition
     column, so folders of other months are never listed or read.
     """
-    df = read_current(spark, table_root)
+    df = read_current(spark, table_root, table)
     first_month = dt.date(from_date.year, from_date.month, 1)
     last_month = dt.date(to_date.year, to_date.month, 1)
     df = df.where(F.col("week_month").between(F.lit(first_month), F.lit(last_month)))

@@ -65,7 +65,7 @@ def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the city mart as a new version ordered by county, and read it back."""
     root = f"{run_folder(spark, 'write-clustered')}/mart_city"
-    storage.write_clustered(marts.mart_city(staged_filings(spark, data_dir)), root)
+    storage.write_clustered(marts.mart_city(staged_filings(spark, data_dir)), root, ("county_name", "property_city"))
     return storage.read_current(spark, root)
 
 

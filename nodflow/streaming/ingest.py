@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nodflow.functions.parsing import week_start
+from nodflow.operators.grouping import dated_groups
 from nodflow.operators.landing import accepted_records, validate_feed_files
 from nodflow.operators.staging import stage_filings
 from nodflow.plans.raw_table import ingest_layout
@@ -56,11 +57,11 @@ def file_audit_rows(lines: DataFrame) -> DataFrame:
 
 def weekly_counts(records: DataFrame, ingest_date: dt.date) -> DataFrame:
     """Dated staged filings per (week_start, county_name), from typed records."""
-    return (
-        stage_filings(ingest_layout(records, ingest_date))
-        .groupBy(week_start("recording_date").alias("week_start"), "county_name")
-        .agg(F.count(F.lit(1)).alias("nod_count"))
-        .where(F.col("week_start").isNotNull())
+    staged = stage_filings(ingest_layout(records, ingest_date))
+    return dated_groups(
+        staged.groupBy(week_start("recording_date").alias("week_start"), "county_name"),
+        "recording_date",
+        F.count(F.lit(1)).alias("nod_count"),
     )
 
 

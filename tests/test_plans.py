@@ -1,6 +1,6 @@
 """Physical plans: pruned scans, pushed filters, no Python evaluation, one exchange per mart."""
 
-from nodflow.operators import marts, rollup, staging
+from nodflow.operators import marts, reports, rollup, staging
 from nodflow.plans import filings, landing
 
 
@@ -49,3 +49,11 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     one = marts.mart_county_week(staging.stage_filings(raw.coalesce(1)))
     many = marts.mart_county_week(staging.stage_filings(raw.repartition(13)))
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
+
+
+def test_each_date_is_parsed_once(spark, sf001):
+    staged = filings.staged_filings(spark, sf001)
+    for report in (marts.mart_county_week, reports.county_month_summary, reports.lender_week_trend,
+                   reports.city_week_counts, reports.sale_calendar):
+        optimized = report(staged)._jdf.queryExecution().optimizedPlan().toString()
+        assert optimized.count("try_to_date") == 1, report

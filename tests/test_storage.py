@@ -59,7 +59,7 @@ def test_clustered_write_orders_rows_within_files(spark, tmp_path, sf001):
     import pyarrow.parquet as pq
 
     city = marts.mart_city(staging.stage_filings(spark.read.parquet(table_path(sf001, "nod_feed"))))
-    version = storage.write_clustered(city, str(tmp_path / "city"))
+    version = storage.write_clustered(city, str(tmp_path / "city"), ("county_name", "property_city"))
     path = version.replace("file:", "")
     for f in os.listdir(path):
         if f.endswith(".parquet"):
@@ -148,7 +148,7 @@ def test_incremental_upsert_equals_full_rebuild(spark, tmp_path, sf001):
     appended = read_raw(spark, [str(tmp_path / "app")])
     want = _full_rebuild(spark, sf001, appended)
     assert rows_equal(rows(merged), rows(want))[0]
-    stored = refresh.read_current(spark, f"{wh}/mart_county_week").drop("week_month")
+    stored = refresh.read_mart(spark, wh, "county_week").drop("week_month")
     assert rows_equal(rows(stored), rows(want))[0]
     again = refresh.incremental_week_upsert(spark, lines, raw_paths, str(tmp_path / "app"), wh, dt.date(2027, 1, 8))
     assert read_raw(spark, [str(tmp_path / "app")]).count() == appended.count()
@@ -173,3 +173,26 @@ def test_refresh_after_a_file_without_data_lines(spark, tmp_path, sf0001):
         day=dt.date(2026, 4, 2), ingest_date=dt.date(2027, 1, 8),
     )
     assert summary.where("mart_rows > 0").count() == 3
+
+
+def test_marts_stay_as_they_were_when_one_write_fails(spark, tmp_path, sf0001, monkeypatch):
+    wh, raw_paths = str(tmp_path / "wh"), [table_path(sf0001, "nod_feed")]
+    refresh.refresh_models(spark, raw_paths, wh)
+    before = {m: rows(refresh.read_mart(spark, wh, m)) for m in refresh.MART_TABLES}
+    raw_table.load_append(golden_raw(spark).drop("ingest_date"), str(tmp_path / "app"), dt.date(2026, 3, 30))
+    write = storage.write_clustered
+
+    def fail_on_lenders(df, *args):
+        if "lender_name" in df.columns:
+            raise OSError("disk full")
+        return write(df, *args)
+
+    monkeypatch.setattr(refresh, "write_clustered", fail_on_lenders)
+    with pytest.raises(OSError):
+        refresh.refresh_models(spark, [*raw_paths, str(tmp_path / "app")], wh)
+    for mart, was in before.items():
+        assert rows_equal(rows(refresh.read_mart(spark, wh, mart)), was)[0]
+    monkeypatch.undo()
+    refresh.refresh_models(spark, [*raw_paths, str(tmp_path / "app")], wh)
+    for mart, was in before.items():
+        assert not rows_equal(rows(refresh.read_mart(spark, wh, mart)), was)[0]
