@@ -1,13 +1,17 @@
-"""Find licence notices in text.
-
-Each line and each paragraph is normalised to lower-case words and compared
-with licence templates by the Dice coefficient of their sets of word pairs.
-A template is compared only where the two sizes allow a coefficient as high
-as asked for.  The work is one projection: no shuffle, no Python.
+"""Find licence notices in text, wherever they stand.
+
+Text is normalised to lower-case words and compared with licence templates by
+the Dice coefficient of their sets of word pairs.  Line breaks and comment marks
+play no part.  Only templates most of whose pairs occur somewhere in the text are
+looked at further: every passage that begins with one of the template's pairs is
+a window, as long as fits the template best.  The work is one projection: no
+shuffle, no Python.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,9 +42,37 @@ def words(text: Column) -> Column:
 
 
 def word_pairs(of: Column) -> Column:
-    """Hashes of the distinct pairs of neighbouring words."""
-    pairs = F.zip_with(of, F.slice(of, F.lit(2), F.size(of)), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
-    return F.array_distinct(F.array_compact(pairs))
+    """Hashes of the pairs of neighbouring words, in order."""
+    return F.zip_with(F.slice(of, F.lit(1), F.size(of) - 1), F.slice(of, F.lit(2), F.size(of) - 1), lambda a, b: F.xxhash64(a, b))
+
+
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def passages(pairs: Column, template: Column, ratio: float) -> Column:
+    """For each place where a pair of the template stands, the passage from there that fits it best, with its Dice coefficient."""
+    places = F.filter(F.transform(pairs, lambda p, i: F.when(F.array_contains(template["pairs"], p), i)), lambda i: i.isNotNull())
+    least = F.ceil(template["n"] * ratio).cast("int")
+    longest = F.ceil(template["length"] / ratio).cast("int")
+
+    def best_end(at: Column, first: Column, k: Column) -> Column:
+        """The end with the highest coefficient if no pair were repeated."""
+        near = F.filter(F.slice(at, k + 1, longest), lambda e: e < first + longest)
+        return F.array_max(F.transform(near, lambda e, m: F.struct((2.0 * (m + 1) / (e - first + 1 + template["length"])).alias("fit"), e.alias("end"))))["end"]
+
+    def measured(first: Column, end: Column) -> Column:
+        return bound(F.array_distinct(F.slice(pairs, first + 1, end - first + 1)), lambda held: bound(
+            F.size(F.array_intersect(held, template["pairs"])), lambda common: F.struct(
+                (2.0 * common / (F.size(held) + template["n"])).alias("dice"), template["name"].alias("license"))))
+
+    def from_each(at: Column) -> Column:
+        # Too few of the template's pairs follow closely enough on the other places.
+        able = F.transform(at, lambda first, k: F.when(F.get(at, k + least - 1) < first + longest, F.struct(first.alias("first"), k.alias("k"))))
+        return F.transform(F.filter(able, lambda s: s.isNotNull()), lambda s: bound(best_end(at, s["first"], s["k"]), lambda end: measured(s["first"], end)))
+
+    return bound(places, from_each)
 
 
 def scan_licenses(docs: DataFrame, text: str = "text", min_dice: float = MIN_DICE, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
@@ -52,21 +84,17 @@ def scan_licenses(docs: DataFrame, text: str = "text", min_dice: float = MIN_DIC
     """
     spark = docs.sparkSession
     table = spark.createDataFrame(templates, "name string, wording string").select("name", word_pairs(words(F.col("wording"))).alias("pairs"))
-    known = sorted((r.name, sorted(r.pairs)) for r in table.collect())  # as many rows as templates
-    sizes = [len(p) for _, p in known]
-    literal = F.array(*(F.struct(F.lit(n).alias("name"), F.lit(p).alias("pairs"), F.lit(len(p)).alias("n")) for n, p in known))
+    known = sorted((r.name, sorted(set(r.pairs)), len(r.pairs)) for r in table.collect())  # as many rows as templates
+    literal = F.array(*(F.struct(F.lit(n).alias("name"), F.lit(p).alias("pairs"), F.lit(len(p)).alias("n"), F.lit(k).alias("length")) for n, p, k in known))
+    every = F.lit(sorted({h for _, p, _ in known for h in p}))
     ratio = min_dice / (2 - min_dice)  # a set this much smaller than the other can't reach min_dice
 
-    body = F.coalesce(F.col(quoted(text)).cast("string"), F.lit(""))
-    paragraphs = F.filter(F.split(body, r"\n[\x20\t\r]*\n"), lambda p: p.contains("\n"))
-    units = F.concat(F.split(body, "\n"), paragraphs)
-    sized = F.filter(F.transform(units, words), lambda w: F.size(w).between(int(min(sizes) * ratio), int(2 * max(sizes) / ratio) + 1))
-
-    def compared(pairs: Column) -> Column:
-        able = F.filter(literal, lambda t: (F.size(pairs) >= t["n"] * ratio) & (F.size(pairs) * ratio <= t["n"]))
-        return F.transform(able, lambda t: F.struct((2.0 * F.size(F.array_intersect(pairs, t["pairs"])) / (F.size(pairs) + t["n"])).alias("dice"), t["name"].alias("license")))
+    def matches(pairs: Column) -> Column:
+        able = bound(F.array_intersect(pairs, every), lambda held: F.filter(
+            F.when(F.size(held) >= min(len(p) for _, p, _ in known) * ratio, literal), lambda t: F.size(F.array_intersect(held, t["pairs"])) >= t["n"] * ratio))
+        return F.filter(F.flatten(F.transform(able, lambda t: passages(pairs, t, ratio))), lambda m: m["dice"] >= min_dice)
 
-    found = F.filter(F.flatten(F.transform(F.transform(sized, word_pairs), compared)), lambda m: m["dice"] >= min_dice)
+    found = F.coalesce(bound(word_pairs(words(F.coalesce(F.col(quoted(text)).cast("string"), F.lit("")))), matches), F.array())
     names = F.array_distinct(F.transform(F.col("_found"), lambda m: m["license"]))
     best = F.transform(names, lambda n: F.struct(
         (-F.array_max(F.filter(F.col("_found"), lambda m: m["license"] == n))["dice"]).alias("less"), n.alias("license")))
