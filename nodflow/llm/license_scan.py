@@ -29,13 +29,38 @@ TEMPLATES = [
     ("MIT", 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:'),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Apache-1.1", "Licensed under the Apache License, Version 1.1."),
+    ("MIT-0", 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so.'),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-1.1", "Licensed under the Mozilla Public License, version 1.1."),
+    ("MPL-1.1", 'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use this file except in compliance with the License.'),
 ]
 
+#: The GNU licences differ in a word or a number; "GPL" and the like stand for a notice without a version.
+for _name, _title, _versions in (
+    ("GPL", "General", ("1", "2", "3")), ("LGPL", "Lesser General", ("2.1", "3")), ("LGPL", "Library General", ("2",)), ("AGPL", "Affero General", ("3",)),
+):
+    TEMPLATES.append((_name, f"This work is licensed under the GNU {_title} Public License."))
+    for _version in _versions:
+        _spdx = f"{_name}-{_version}" if "." in _version else f"{_name}-{_version}.0"
+        TEMPLATES += [
+            (_spdx, f"This work is licensed under the GNU {_title} Public License, version {_version}."),
+            (_spdx, f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {_title} Public License as published by the Free Software Foundation, either version {_version} of the License, or (at your option) any later version."),
+        ]
+
+for _version, _scope in (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic")):
+    for _code, _terms in (
+        ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC", "Attribution-NonCommercial"),
+        ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    ):
+        TEMPLATES += [
+            (f"CC-{_code}-{_version}", f"Licensed under CC {_code} {_version}."),
+            (f"CC-{_code}-{_version}", f"This work is licensed under a Creative Commons {_terms} {_version} {_scope} License."),
+        ]
+
 
 def words(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
@@ -65,7 +90,8 @@ def passages(pairs: Column, template: Column, ratio: float) -> Column:
     def measured(first: Column, end: Column) -> Column:
         return bound(F.array_distinct(F.slice(pairs, first + 1, end - first + 1)), lambda held: bound(
             F.size(F.array_intersect(held, template["pairs"])), lambda common: F.struct(
-                (2.0 * common / (F.size(held) + template["n"])).alias("dice"), template["name"].alias("license"))))
+                (F.size(held) - 2 * common).alias("unlike"), (-2.0 * common / (F.size(held) + template["n"])).alias("less"),
+                template["name"].alias("license"), first.alias("first"), end.alias("end"))))
 
     def from_each(at: Column) -> Column:
         # Too few of the template's pairs follow closely enough on the other places.
@@ -75,9 +101,22 @@ def passages(pairs: Column, template: Column, ratio: float) -> Column:
     return bound(places, from_each)
 
 
+def best_of_each_passage(matches: Column) -> Column:
+    """Matches without those that overlap a better one.
+
+    The better one explains more of the text: its passage has more pairs of the
+    template, less the others.  Then the higher coefficient counts.
+    """
+    def step(taken: Column, m: Column) -> Column:
+        return F.when(F.exists(taken, lambda t: (t["first"] <= m["end"]) & (m["first"] <= t["end"])), taken).otherwise(F.concat(taken, F.array(m)))
+
+    return F.aggregate(F.array_sort(matches), F.filter(matches, lambda m: F.lit(False)), step)
+
+
 def scan_licenses(docs: DataFrame, text: str = "text", min_dice: float = MIN_DICE, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
     """Add ``licenses`` (licence and its highest ``dice``, best first), ``license`` and ``dice`` of the best.
 
+    A passage counts for the licence that fits it best, and for no other.
     A row without a notice, with NULL or with an empty text, has an empty list and
     NULLs.  Ties go to the licence first by name.  Input columns named like a
     result are replaced.
@@ -92,12 +131,13 @@ def scan_licenses(docs: DataFrame, text: str = "text", min_dice: float = MIN_DIC
     def matches(pairs: Column) -> Column:
         able = bound(F.array_intersect(pairs, every), lambda held: F.filter(
             F.when(F.size(held) >= min(len(p) for _, p, _ in known) * ratio, literal), lambda t: F.size(F.array_intersect(held, t["pairs"])) >= t["n"] * ratio))
-        return F.filter(F.flatten(F.transform(able, lambda t: passages(pairs, t, ratio))), lambda m: m["dice"] >= min_dice)
+        close = F.filter(F.flatten(F.transform(able, lambda t: passages(pairs, t, ratio))), lambda m: m["less"] <= -min_dice)
+        return bound(close, best_of_each_passage)
 
     found = F.coalesce(bound(word_pairs(words(F.coalesce(F.col(quoted(text)).cast("string"), F.lit("")))), matches), F.array())
     names = F.array_distinct(F.transform(F.col("_found"), lambda m: m["license"]))
     best = F.transform(names, lambda n: F.struct(
-        (-F.array_max(F.filter(F.col("_found"), lambda m: m["license"] == n))["dice"]).alias("less"), n.alias("license")))
+        F.array_min(F.transform(F.filter(F.col("_found"), lambda m: m["license"] == n), lambda m: m["less"])).alias("less"), n.alias("license")))
     listed = F.transform(F.array_sort(best), lambda m: F.struct(m["license"].alias("license"), (-m["less"]).alias("dice")))
     kept = [c for c in docs.columns if c.lower() not in ("licenses", "license", "dice")]
     out = docs.select(*map(quoted, kept), found.alias("_found")).select(*map(quoted, kept), listed.alias("licenses"))
