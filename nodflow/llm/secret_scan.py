@@ -43,11 +43,19 @@ _NAMES = "|".join(_any_case(w) for w in ("password", "passwd", "secret", "token"
 _VALUE = "[A-Za-z0-9+/_.=-]"
 _ASSIGN = rf"({_NAMES})[\"']?\x20*[:=]\x20*[\"']?"
 
+# A private key goes on from its header to the END line, over base64 and whatever quotes or comments its lines; without
+# an END line, to the end of the base64 lines.  The runs are possessive, so that each character is read a few times at most.
+_KEY_HEADER = "-----BEGIN [A-Z ]*PRIVATE KEY-----"
+_BETWEEN = r"(?:[\s\"'`,;*#>|]|\\[nrt]|\+\s|//\s)"
+_KEY_FIELDS = rf"(?:{_BETWEEN}*+(?:Proc-Type|DEK-Info|Comment):(?:(?!\\[nr])[^\r\n])*+)*+"
+_KEY_LINES = rf"(?:{_BETWEEN}++[A-Za-z0-9+/]{{16,}}+=*+)++(?:{_BETWEEN}*?(?:\n|\\n){_BETWEEN}*+[A-Za-z0-9+/]++=*+(?=[\"',;\\\s]*?(?:\n|\\n|\Z)))?"
+_KEY = rf"{_KEY_HEADER}(?:{_KEY_FIELDS}(?:[A-Za-z0-9+/=\s\\\"'`,;*#>|]*+-----END [A-Z ]*PRIVATE KEY-----|{_KEY_LINES}))?"
+
 RULES = (
     Rule("assign", rf"{_ASSIGN}({_VALUE}+)", 8, rf"{_ASSIGN}{_VALUE}{{8}}"),
     Rule("access", "AKIA[A-Z0-9]+", 16, "AKIA[A-Z0-9]"),
     Rule("hex", "[0-9a-f]+", 32, "[0-9a-f]{32}"),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", _KEY, 0, _KEY_HEADER),
     Rule("code_host", "gh[opsur]_[A-Za-z0-9]+", 40, "gh[opsur]_"),
     Rule("chat_token", "xox[abprs]-[A-Za-z0-9-]+", 20, "xox[abprs]-"),
 )
