@@ -30,12 +30,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies the document with the smallest id; of a repeated row one."""
-    groups = similar_texts.similar_texts(docs).where("doc_id IS NOT NULL").groupBy("doc_id").agg(
-        F.min("component_id").alias("first"), F.count("*").alias("n")).where("n > 1 OR first <> doc_id").checkpoint()
-    once = docs.join(groups.select("doc_id"), "doc_id", "left_anti")
-    repeated = docs.join(groups.where("first = doc_id").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return once.unionByName(repeated).select(docs.columns)
+    """Of each group of near copies one row: that with the smallest id, or any if all ids are NULL.
+
+    Ids may be repeated or NULL, so rows are told apart by a number that is stored with them first.
+    """
+    path = run_folder(spark, "rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    key = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")
+    groups = similar_texts.similar_texts(rows.select(key.alias("key"), "text"), key="key")
+    copies = groups.where("component_id <> key").select("key._row")
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
