@@ -141,6 +141,7 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", word
     spark = docs.sparkSession
     shared_root(spark)
     rows = docs.select(F.col(quoted(key)).alias("doc_id"), F.col(quoted(text)).cast("string").alias("text"))
+    rows = rows.withColumn("mark", F.xxhash64("text"))  # finds a text again where the key is NULL
 
     def measure():
         def run(texts: pa.Array) -> list[pa.Array]:
@@ -174,7 +175,7 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", word
                 for columns in sketch_rows(*shingle_sets(data, offsets, words), len(offsets) - 1, percent):
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["part", "node", "band", "spare"])
 
-    measured = annotate(rows, "text", ["doc_id"], {"n_shingles": LongType(), "node": LongType(), "bits": ArrayType(LongType())}, measure).checkpoint()
+    measured = annotate(rows, "text", ["doc_id", "mark"], {"n_shingles": LongType(), "node": LongType(), "bits": ArrayType(LongType())}, measure).checkpoint()
     parts = rows.select("text").mapInArrow(sketch, "part long, node long, band int, spare int")
     same = Window.partitionBy("part")
     shared = parts.withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same), "n": F.count("*").over(same)})
@@ -188,9 +189,10 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", word
         pairs = pairs.distinct().checkpoint()
         wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         # One text for each node is read again for its set.
-        wanted = measured.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")).checkpoint()
+        wanted = measured.join(wanted, "node", "left_semi").groupBy("node").agg(
+            F.min(F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("id"), F.col("mark").alias("of"))).alias("row")).select("row.id", "row.of").checkpoint()
         held = F.broadcast(wanted) if wanted.count() <= BROADCAST_NODES else wanted
-        again = rows.join(held.select("doc_id"), "doc_id", "left_semi")
+        again = rows.join(held, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("mark") == F.col("of")), "left_semi")
         sets = annotate(again, "text", [], {"node": LongType(), "shingles": ArrayType(LongType())}, collect).dropDuplicates(["node"])
         return similar_pairs(pairs, sets, percent)
 
