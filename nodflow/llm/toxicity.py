@@ -1,8 +1,10 @@
-"""Tell toxic text from ordinary text by how well two dictionaries compress it.
+"""Tell toxic text from ordinary text by how well a list of toxic words compresses it.
 
 A zstandard dictionary is made for each kind of text from words that occur in
 many different contexts there and hardly ever in the other kind.  (Counting
-contexts, not documents, keeps repeated passages out.)  A text is cut into
+contexts, not documents, keeps repeated passages out.)  Ordinary text has next to
+no words that toxic text lacks, so its dictionary is nearly empty and serves as
+the baseline: in effect, the toxic words decide.  A text is cut into
 windows, each is compressed with either dictionary, and the bytes that the
 toxic one saves are the evidence.  Their threshold is calibrated on labelled
 texts that the dictionaries were not made from.
@@ -44,6 +46,11 @@ class ToxicityModel(NamedTuple):
     weights: tuple[float, float, float]
 
 
+def _plain(text: str) -> bytes:
+    """The words with two spaces on either side, which make one of four letters long enough for a match."""
+    return b"  " + b"  ".join(text.encode().translate(PLAIN).split()) + b"  "
+
+
 def _contexts(texts: Iterable[str]) -> Counter[bytes]:
     """In how many different places (by the word before) each word stands."""
     pairs = set()
@@ -56,7 +63,7 @@ def _contexts(texts: Iterable[str]) -> Counter[bytes]:
 def _dictionary(of: Counter[bytes], other: Counter[bytes]) -> bytes:
     share = other.total() / max(1, of.total())
     typical = [w for w, n in of.items() if n >= MIN_CONTEXTS and len(w) > 3 and n * share > MIN_RATIO * (other[w] + 0.5)]
-    words = b"".join(b" " + w + b" " for w in sorted(typical, key=lambda w: (of[w], w)))
+    words = b"".join(b"  " + w + b"  " for w in sorted(typical, key=lambda w: (of[w], w)))
     return words[-DICTIONARY_BYTES:].rjust(64, b"0")
 
 
@@ -79,7 +86,7 @@ class Scorer:
 
     def evidence(self, text: str) -> tuple[float, float]:
         """Bytes that the toxic dictionary saves: in the best window, and on average in 1,000."""
-        data = (text or "").encode().translate(PLAIN)
+        data = _plain(text or "")
         saved = [
             len(self.ordinary.compress(window)) - len(self.toxic.compress(window))
             for window in (data[i : i + WINDOW] for i in range(0, len(data), WINDOW))
