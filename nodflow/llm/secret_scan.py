@@ -48,7 +48,7 @@ _ASSIGN = rf"({_NAMES})[\"']?\x20*[:=]\x20*[\"']?"
 _KEY_HEADER = "-----BEGIN [A-Z ]*PRIVATE KEY-----"
 _BETWEEN = r"(?:[\s\"'`,;*#>|]|\\[nrt]|\+\s|//\s)"
 _KEY_FIELDS = rf"(?:{_BETWEEN}*+(?:Proc-Type|DEK-Info|Comment):(?:(?!\\[nr])[^\r\n])*+)*+"
-_KEY_LINES = rf"(?:{_BETWEEN}++[A-Za-z0-9+/]{{16,}}+=*+)++(?:{_BETWEEN}*?(?:\n|\\n){_BETWEEN}*+[A-Za-z0-9+/]++=*+(?=[\"',;\\\s]*?(?:\n|\\n|\Z)))?"
+_KEY_LINES = rf"(?:{_BETWEEN}++[A-Za-z0-9+/]{{16,}}+=*+)++(?:{_BETWEEN}{{0,9}}?(?:\n|\\n){_BETWEEN}{{0,9}}+[A-Za-z0-9+/]++=*+(?=[\"',;\\\s]{{0,9}}?(?:\n|\\n|\Z)))?"
 _KEY = rf"{_KEY_HEADER}(?:{_KEY_FIELDS}(?:[A-Za-z0-9+/=\s\\\"'`,;*#>|]*+-----END [A-Z ]*PRIVATE KEY-----|{_KEY_LINES}))?"
 
 RULES = (
