@@ -7,7 +7,8 @@ one running sum over the bytes; nothing loops over words in Python.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+import hashlib
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -130,6 +131,26 @@ def annotate(
     return out.select(*(F.col(f"row.{quoted(c)}").alias(c) for c in kept), *map(quoted, found))
 
 
+def joined(ids: pa.Array, spelled: pa.Array) -> pa.Array:
+    """The spellings (a large binary array) of each row's ids, put one after the other."""
+    parts = spelled.take(ids.flatten())
+    edges = np.frombuffer(parts.buffers()[1], np.int64)[parts.offset : parts.offset + len(parts) + 1]
+    rows = ids.offsets.to_numpy().astype(np.int64)
+    bounds = edges[rows - rows[0]] if len(parts) else np.zeros(len(rows), np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(bounds), parts.buffers()[2] or pa.py_buffer(b"")])
+
+
+def sha256_of(texts: Iterable[bytes]) -> pa.Array:
+    """SHA-256 of each byte string, in lower-case hexadecimal."""
+    return pa.array([hashlib.sha256(t).hexdigest() for t in texts], pa.string())
+
+
+def id_digests(ids: pa.Array, size: int) -> pa.Array:
+    """SHA-256 of each row's ids (all below ``size``), written as decimals with a space between them."""
+    spaced = joined(ids, pa.array([b"%d " % i for i in range(size)], pa.large_binary()))
+    return sha256_of(t[:-1] for t in spaced.to_pylist())
+
+
 def quoted(name: str) -> str:
     """A column name that Spark takes as it is, dots included."""
     return "`" + name.replace("`", "``") + "`"
