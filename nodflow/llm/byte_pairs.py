@@ -4,8 +4,9 @@ Two bytes that stand side by side in no token of the vocabulary can never be
 joined by a merge.  Such a pair marks a certain cut: the fragments between
 cuts are encoded on their own and their ids put one after the other.  White
 space is a cut as well, and so is the change between an ASCII letter or digit
-and an ASCII symbol.  Texts are split there first, each distinct word of a
-batch is encoded once, and its ids are dealt back to the texts as arrays.
+and an ASCII symbol.  Texts are split there first, the fragments of all distinct
+words of a batch are merged side by side (see ``merges``), and the ids are dealt
+back to the texts as arrays.
 
 The vocabulary is a ``tokenizers`` JSON file whose pipeline is: composed form
 (NFC), lower case, split into contractions, letter runs, single digits and
@@ -14,7 +15,6 @@ symbol runs, bytes as printable characters, merges with an end-of-word mark.
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
 import unicodedata
@@ -28,15 +28,16 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType
 
-from nodflow.llm.text import IS_SPACE, annotate, text_slices, words_of
+from nodflow.llm.merges import MergeTable, merge, spans
+from nodflow.llm.text import IS_SPACE, annotate, id_digests, joined, sha256_of, text_slices, words_of
 from nodflow.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 END = "</w>"
-#: Distinct words whose ids a worker keeps; the store is emptied beyond it.
-REMEMBERED_WORDS = 400_000
+#: Stands for a special token among the bytes of words; no UTF-8 text holds it.
+SPECIAL = b"\xff"
 #: Bytes of text whose distinct words are looked up together.
 SLICE_BYTES = 1 << 22
 
@@ -62,14 +63,18 @@ class PairEncoder:
     def __init__(self, specification: str) -> None:
         spec = json.loads(specification)
         self.ids: dict[str, int] = spec["model"]["vocab"]
-        pairs = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
-        self.ranks = {(a, b): rank for rank, (a, b) in enumerate(pairs)}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.at_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.letters = byte_letters()
-        bare = (t.removesuffix(END) for t in self.ids)
-        self.joined = {pair for t in bare for pair in zip(t, t[1:])}
-        self.words: dict[str, tuple[int, ...]] = {}
+        letters = byte_letters()
+        merges = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
+        self.merges = MergeTable({(self.ids[a], self.ids[b]): (rank, self.ids[a + b]) for rank, (a, b) in enumerate(merges)})
+        self.inner = np.array([self.ids[letters[b]] for b in range(256)], np.int32)
+        self.last = np.array([self.ids[letters[b] + END] for b in range(256)], np.int32)
+        byte_of = {c: b for b, c in letters.items()}
+        self.together = np.zeros((256, 256), bool)
+        for token in self.ids:
+            spelled = [byte_of[c] for c in token.removesuffix(END) if c in byte_of]
+            self.together[spelled[:-1], spelled[1:]] = True
 
     def tokens(self) -> list[str]:
         """Token strings by id."""
@@ -81,77 +86,42 @@ class PairEncoder:
         spelled = data.tobytes()
         return any(s.encode() in spelled for s in self.special)
 
-    def encode_word(self, word: str) -> tuple[int, ...]:
-        found = self.words.get(word)
-        if found is None:
-            if len(self.words) >= REMEMBERED_WORDS:
-                self.words.clear()
-            found = self.words[word] = tuple(self._word(word))
-        return found
-
-    def _word(self, word: str) -> Iterable[int]:
+    def _pieces(self, word: str) -> Iterable[bytes]:
         parts = self.at_special.split(word) if self.at_special and "<" in word else [word]
         for part in parts:
             if part in self.special:
-                yield self.special[part]
+                yield SPECIAL
                 continue
             # Each letter is lowered on its own: a last sigma stays a common one.
             part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            for piece in [part] if part.isalpha() else PIECES.findall(part):
-                yield from self._piece(piece)
-
-    def _piece(self, piece: str) -> Iterable[int]:
-        symbols = list(piece.encode().decode("latin-1").translate(self.letters))
-        cuts = [i for i, pair in enumerate(zip(symbols, symbols[1:]), 1) if pair not in self.joined]
-        symbols[-1] += END
-        for start, end in zip([0, *cuts], [*cuts, len(symbols)]):
-            fragment = symbols[start:end]
-            for token in self._merge(fragment) if len(fragment) < 50 else self._merge_long(fragment):
-                yield self.ids[token]
-
-    def _merge(self, parts: list[str]) -> list[str]:
-        """Join the pair of the lowest rank, the first of equals, until no pair can be joined."""
-        none, rank = len(self.ranks), self.ranks.get
-        ranks = [rank(pair, none) for pair in zip(parts, parts[1:])]
-        while ranks and (lowest := min(ranks)) < none:
-            i = ranks.index(lowest)
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = rank((parts[i - 1], parts[i]), none)
-            if i < len(ranks):
-                ranks[i] = rank((parts[i], parts[i + 1]), none)
-        return parts
-
-    def _merge_long(self, parts: list[str]) -> list[str]:
-        """As _merge, in n log n steps: candidates in a heap, neighbours in linked lists."""
-        after = [*range(1, len(parts)), -1]
-        before = [*range(-1, len(parts) - 1)]
-        waiting: list[tuple[int, int, str, str]] = []
-
-        def offer(i: int) -> None:
-            if i >= 0 and after[i] >= 0 and (r := self.ranks.get((parts[i], parts[after[i]]))) is not None:
-                heapq.heappush(waiting, (r, i, parts[i], parts[after[i]]))
-
-        for i in range(len(parts)):
-            offer(i)
-        while waiting:
-            _, i, left, right = heapq.heappop(waiting)
-            j = after[i]
-            if parts[i] != left or j < 0 or parts[j] != right:
-                continue
-            parts[i], parts[j] = left + right, ""
-            after[i] = after[j]
-            if after[j] >= 0:
-                before[after[j]] = i
-            offer(before[i])
-            offer(i)
-        return [p for p in parts if p]
+            yield from [part.encode()] if part.isalpha() else map(str.encode, PIECES.findall(part))
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, one after the other, and how many each has."""
+        pieces, counts = [], np.zeros(len(words), np.int64)
+        for i, word in enumerate(words):
+            before = len(pieces)
+            pieces += [word.encode()] if word.isascii() and word.isalpha() and word.islower() else self._pieces(word)
+            counts[i] = len(pieces) - before
+        data = np.frombuffer(b"".join(pieces), np.uint8)
+        ends = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))
+        symbols = self.inner[data]
+        symbols[ends - 1] = self.last[data[ends - 1]]
+        special = data == SPECIAL[0]
+        if special.any():
+            symbols[special] = [self.special[s] for w in words if "<" in w for s in self.at_special.findall(w)]
+        opens = np.ones(len(data), bool)
+        opens[1:] = ~self.together[data[:-1], data[1:]]
+        opens[ends[:-1]] = True
+        starts = np.flatnonzero(opens)
+        ids, sizes = merge(symbols, np.diff(starts, append=len(data)), self.merges)
+        word = np.repeat(np.arange(len(words)), counts)[np.searchsorted(ends, starts, side="right")]
+        return ids, np.bincount(word, weights=sizes, minlength=len(words)).astype(np.int64)
 
 
 @lru_cache(maxsize=2)
 def encoder_of(specification: str) -> PairEncoder:
-    """One encoder, with the words that it remembers, for all tasks of a worker."""
+    """One encoder for all tasks of a worker."""
     return PairEncoder(specification)
 
 
@@ -170,14 +140,10 @@ def encode_texts(texts: pa.Array, encoder: PairEncoder) -> pa.ListArray:
         letters = data[~IS_SPACE[data]]
         words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(widths.astype(np.int64)), pa.py_buffer(letters.tobytes()))
         coded = words.dictionary_encode()
-        known = [encoder.encode_word(w) for w in coded.dictionary.to_pylist()]
-        sizes = np.fromiter(map(len, known), np.int64, len(known))
-        flat = np.fromiter(chain.from_iterable(known), np.int32, int(sizes.sum()))
-        firsts = np.cumsum(sizes) - sizes
+        flat, sizes = encoder.encode_words(coded.dictionary.to_pylist())
         word = coded.indices.to_numpy(zero_copy_only=False)
-        lengths = sizes[word] if len(word) else np.zeros(0, np.int64)
-        ended = np.cumsum(lengths)
-        ids.append(flat[np.repeat(firsts[word] - (ended - lengths), lengths) + np.arange(int(lengths.sum()))] if len(word) else flat)
+        lengths = sizes[word]
+        ids.append(flat[spans((np.cumsum(sizes) - sizes)[word], lengths)])
         counts = np.bincount(of, weights=lengths, minlength=len(bounds) - 1).astype(np.int64)
         offsets.append(total + np.cumsum(counts))
         total += int(counts.sum())
@@ -224,11 +190,18 @@ def join_tokens(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of tokens of every document, with digests of its ids and of their decoded text."""
     specification = read_specification()
-    encoded = encode_documents(read_table(spark, data_dir, "documents"), specification, kept=["doc_id"])
-    decoded = decode_documents(encoded, specification)
-    return decoded.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("token_ids", " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
-    )
+
+    def start():
+        encoder = encoder_of(specification)
+        tokens = encoder.tokens()
+        spelled = pa.array([f"{t} ".encode() for t in tokens], pa.large_binary())
+
+        def run(texts: pa.Array) -> list[pa.Array]:
+            ids = encode_texts(texts, encoder)
+            decoded = (t[:-1] for t in joined(ids, spelled).to_pylist())
+            return [pc.list_value_length(ids).cast(pa.int64()), id_digests(ids, len(tokens)), sha256_of(decoded)]
+
+        return run
+
+    found = {"n_tokens": LongType(), "ids_sha256": StringType(), "decoded_sha256": StringType()}
+    return annotate(read_table(spark, data_dir, "documents"), "text", ["doc_id"], found, start)
