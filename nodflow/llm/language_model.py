@@ -153,7 +153,8 @@ def opened(uri: str) -> dict[str, np.ndarray]:
         os.unlink(path)  # made above; the mapping stays
     else:
         table = pa.ipc.open_file(pa.memory_map(path)).read_all()
-    return {c: table[c].combine_chunks().to_numpy() if table.num_rows else np.zeros(0, np.uint64) for c in table.column_names}
+    # A file holds one batch, whose columns are used where they lie: joining chunks would copy them.
+    return {c: table[c].chunk(0).to_numpy() if table.num_rows else np.zeros(0, np.uint64) for c in table.column_names}
 
 
 def _classes(counts: np.ndarray) -> str:
