@@ -132,7 +132,7 @@ def _landed_fields_sql() -> str:
     )
     return (
         "SELECT file_path, line_no, line, raw, "
-        "regexp_full_match(regexp_extract(file_path, '[^/]*$'), 'RETRAN_NODs_\\d{4}-\\d{2}-\\d{2}\\.csv') AS matches, "
+        "regexp_full_match(regexp_extract(file_path, '[^/]*$'), 'RETRAN_NODs_.*\\.csv') AS matches, "
         f"CASE WHEN line_no = 1 THEN NULL WHEN len(raw) <> {len(FEED_FIELDS)} THEN 'field_count' "
         f"WHEN {float_bad} THEN 'float_text' END AS reason "
         "FROM (SELECT file_path, line_no, line, regexp_extract_all(regexp_replace(line, '\\r$', '') || ',', "

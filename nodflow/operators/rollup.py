@@ -11,10 +11,10 @@ set's filter rejects and is dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nodflow.functions.measures import exact_mean, exact_total
+from nodflow.functions.measures import exact_count_expr, exact_mean, exact_sum_expr, exact_total
 from nodflow.functions.parsing import week_start
 from nodflow.operators.marts import CITY_COLUMNS, COUNTY_WEEK_COLUMNS, LENDER_COLUMNS
 
@@ -23,6 +23,17 @@ from nodflow.operators.marts import CITY_COLUMNS, COUNTY_WEEK_COLUMNS, LENDER_CO
 _SET_IDS = {"county_week": 0b0011, "city": 0b1001, "lender": 0b1010}
 
 
+MEASURES = ("loan_amt", "ltv", "min_bid")
+
+
+def mean_parts(measures=MEASURES) -> list[Column]:
+    """Aggregates: the exact sum and count behind each mean, which can be added up."""
+    parts = []
+    for m in measures:
+        parts += [F.expr(exact_sum_expr(m)).alias(f"{m}_sum"), F.expr(exact_count_expr(m)).alias(f"{m}_n")]
+    return parts
+
+
 def _present(name: str):
     return F.when(F.col(name).isNotNull() & (F.col(name) != ""), F.col(name))
 
@@ -50,6 +61,7 @@ def mart_rollup(staged: DataFrame) -> DataFrame:
         F.min("recording_date").alias("first_nod_date"),
         F.max("recording_date").alias("last_nod_date"),
         exact_total("loan_amt").alias("total_loan_amt"),
+        *mean_parts(),
         F.grouping_id().alias("gid"),
     )
     mart = F.when(F.col("gid") == _SET_IDS["county_week"], F.lit("county_week")).when(

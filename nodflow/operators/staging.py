@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nodflow.functions import parsing as P
-from nodflow.schema import RENAMES
+from nodflow.schema import LOAD_COLUMNS, RENAMES
 
 # Rows kept by staging: a present parcel number that is not a header line ('' is kept).
 KEY_FILTER_EXPR = "`APN` IS NOT NULL AND `APN` <> 'APN'"
@@ -67,6 +67,11 @@ def stage_filings(raw: DataFrame) -> DataFrame:
     return raw.where(KEY_FILTER_EXPR).select(*[F.expr(e).alias(n) for n, e in STAGED_EXPRS])
 
 
+def stage_loads(raw: DataFrame) -> DataFrame:
+    """Staged filings with the load columns of their raw rows (source_file, file_line, ingest_date)."""
+    return raw.where(KEY_FILTER_EXPR).select(*LOAD_COLUMNS, *[F.expr(e).alias(n) for n, e in STAGED_EXPRS])
+
+
 def filter_dated(staged: DataFrame) -> DataFrame:
     """Filings whose recording date parsed."""
     return staged.where(F.col("recording_date").isNotNull())
@@ -135,6 +140,9 @@ def _staged_sql(source: str = "nod_feed") -> str:
 # Reference SQL (DuckDB) for the staged filings of the nod_feed raw table.
 STAGED_FILINGS_SQL = _staged_sql()
 
+# Reference SQL (DuckDB) for staged filings with their load columns.
+STAGED_LOADS_SQL = STAGED_FILINGS_SQL.replace("SELECT ", "SELECT source_file, file_line, ingest_date, ", 1)
+
 # Reference SQL (DuckDB) for the renamed projection of every raw row.
 PROJECT_RENAME_SQL = "SELECT " + ", ".join(f'"{r}" AS {n}' for r, n in RENAMES) + " FROM nod_feed"
 

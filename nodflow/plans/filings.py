@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nodflow.operators import aggregates, audits, marts, profiles, reports, staging
+from nodflow.operators import aggregates, audits, marts, parcels, profiles, reports, staging
 from nodflow.sources.tables import read_table
 
 RAW_TABLE = "nod_feed"
@@ -282,3 +282,13 @@ def county_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def week_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct recording date and the Sunday starting its week."""
     return audits.week_start_values(staged_filings(spark, data_dir))
+
+
+def parcel_latest_notice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every parcel in default with its latest notice."""
+    return parcels.latest_notices(staging.stage_loads(raw_rows(spark, data_dir)))
+
+
+def default_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every parcel's notices, joined into episodes of default."""
+    return parcels.default_episodes(staged_filings(spark, data_dir))

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nodflow.operators import landing
+from nodflow.operators import lake, landing
 from nodflow.plans import storage
 from nodflow.session import run_folder
 from nodflow.sources.tables import read_table
@@ -47,3 +47,13 @@ def retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed objects old enough for the 90-day retention rule."""
     as_of = dt.date.fromisoformat(landing.RETENTION_AS_OF)
     return landing.retention_report(read_table(spark, data_dir, LISTING_TABLE), as_of)
+
+
+def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed feed file's header against the feed's layout."""
+    return lake.header_drift(landed_lines(spark, data_dir))
+
+
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake listing against the raw table: files waiting, loaded, loaded repeatedly or sent again."""
+    return lake.load_reconciliation(read_table(spark, data_dir, LISTING_TABLE), read_table(spark, data_dir, "nod_feed"))

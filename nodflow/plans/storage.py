@@ -23,7 +23,8 @@ VERSION_PREFIX = "v-"
 SUCCESS_MARKER = "_SUCCESS"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The file system of a path, and the path as it knows it."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -36,7 +37,7 @@ def new_version_path(table_root: str) -> str:
 
 def complete_folders(spark: SparkSession, table_root: str, prefix: str) -> list[str]:
     """Folders directly under ``table_root`` named ``prefix...`` whose write finished, by name."""
-    fs, root = _fs(spark, table_root)
+    fs, root = file_system(spark, table_root)
     if not fs.exists(root):
         return []
     out = []
@@ -61,7 +62,7 @@ def batch_folder(root: str, batch_id: int, prefix: str = "batch_id=") -> str:
 
 def finish_version(spark: SparkSession, version: str) -> None:
     """Make a version with several tables the live one."""
-    fs, marker = _fs(spark, f"{version}/{SUCCESS_MARKER}")
+    fs, marker = file_system(spark, f"{version}/{SUCCESS_MARKER}")
     fs.create(marker).close()
 
 
@@ -73,7 +74,7 @@ def current_version(spark: SparkSession, table_root: str, table: str = "") -> st
     """
     for version in reversed(complete_versions(spark, table_root)):
         path = f"{version}/{table}".rstrip("/")
-        fs, folder = _fs(spark, path)
+        fs, folder = file_system(spark, path)
         if fs.exists(folder):
             return path
     raise FileNotFoundError(f"no complete version of table {table_root} {table}".rstrip())

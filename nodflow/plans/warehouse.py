@@ -14,19 +14,23 @@ from pyspark.sql import functions as F
 
 from nodflow.operators import landing, marts, staging
 from nodflow.operators.joins import join_small
-from nodflow.plans import raw_table, refresh, storage
+from nodflow.plans import named_tables, raw_table, refresh, storage
 from nodflow.plans.filings import RAW_TABLE, staged_filings
 from nodflow.plans.landing import landed_lines
 from nodflow.session import run_folder
 from nodflow.sources.feed_lines import feed_file_date
 from nodflow.schema import FEED_FIELDS
-from nodflow.sources.tables import read_raw, read_table, table_path
+from nodflow.sources.tables import read_table, table_path
 
 # Load day stamped on rows these jobs load.
 LOAD_DAY = dt.date(2027, 1, 8)
 # Date range of the weekly range read.
 RANGE_FROM = dt.date(2025, 1, 1)
 RANGE_TO = dt.date(2025, 6, 30)
+# First file date that a new warehouse loads day by day.
+CUTOVER = dt.date(2026, 10, 1)
+# Load days after which the marts are rebuilt while the raw table grows.
+GROWTH_DAYS = (dt.date(2025, 7, 1), dt.date(2025, 12, 31))
 
 
 def pending_files(lines: DataFrame, raw: DataFrame, max_broadcast_files: int = 200_000) -> DataFrame:
@@ -106,25 +110,59 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the newest waiting file and return the raw rows of that load."""
+    """Append the newest waiting file to the raw table and return the raw rows of that load."""
     folder, day = latest_pending_day(spark, data_dir)
-    raw_dir = f"{run_folder(spark, 'append')}/raw"
-    raw_table.daily_append(spark, landed_lines(spark, data_dir), folder, raw_dir, day=day, ingest_date=LOAD_DAY)
-    return read_raw(spark, [raw_dir])
+    warehouse = _over_history(spark, data_dir, "append")
+    path = raw_table.day_file_path(folder, day)
+    lines = landed_lines(spark, data_dir).where(F.col("file_path") == path)
+    raw_table.check_day_file(lines, path)
+    named_tables.append_records(spark, warehouse, landing.file_records(lines), LOAD_DAY)
+    return named_tables.read(spark, warehouse, named_tables.RAW).where((F.col("source_file") == path) & (F.col("ingest_date") == F.lit(LOAD_DAY)))
 
 
 def load_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill: replace the raw table with every loadable landed file, as one load day.
 
-    The files that can't load are listed in the table ``rejected`` beside it.
+    The files that can't load are listed in ``rejected_files``.
     """
-    folder = run_folder(spark, "backfill")
-    root = f"{folder}/raw"
-    records = raw_table.checked_records(
-        landed_lines(spark, data_dir), lambda rejected: rejected.write.parquet(f"{folder}/rejected")
-    )
-    raw_table.load_replace(records, root, LOAD_DAY)
-    return read_raw(spark, [storage.current_version(spark, root)])
+    warehouse = _over_history(spark, data_dir, "backfill")
+    lines = landed_lines(spark, data_dir)
+    named_tables.replace_records(spark, warehouse, landing.accepted_records(lines), LOAD_DAY)
+    named_tables.report_rejected(spark, warehouse, lines, LOAD_DAY)
+    return named_tables.read(spark, warehouse, named_tables.RAW)
+
+
+def _over_history(spark: SparkSession, data_dir: str, purpose: str) -> str:
+    """A new warehouse whose raw table is ``nod_feed``, read where it lies."""
+    warehouse = run_folder(spark, purpose)
+    named_tables.adopt_raw(spark, warehouse, table_path(data_dir, RAW_TABLE))
+    return warehouse
+
+
+def bootstrap_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set up a warehouse from the landed files: backfill up to a day, then daily appends; rows by phase and relation."""
+    return named_tables.bootstrap(spark, run_folder(spark, "bootstrap"), landed_lines(spark, data_dir), CUTOVER, LOAD_DAY)
+
+
+def restate_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the records of loaded files that landed again, and return the corrected weekly mart."""
+    warehouse = _over_history(spark, data_dir, "restate")
+    return named_tables.restate_resent_files(spark, warehouse, landed_lines(spark, data_dir), LOAD_DAY)
+
+
+def undo_repeated_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the copies that repeated loads left in the raw table; each file's rows and loads before and after."""
+    return named_tables.undo_repeated_loads(spark, _over_history(spark, data_dir, "undo"))
+
+
+def prune_mart_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the marts as the raw table grows, then delete all but the newest two versions; those still stored."""
+    warehouse, raw = run_folder(spark, "prune"), read_table(spark, data_dir, RAW_TABLE)
+    day, (first, second) = F.col("ingest_date"), map(F.lit, GROWTH_DAYS)
+    for load in (day <= first, (day > first) & (day <= second), day > second):
+        named_tables.append_raw(spark, warehouse, raw.where(load))
+        named_tables.refresh_marts(spark, warehouse)
+    return named_tables.prune_marts(spark, warehouse)
 
 
 def ingest_layout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,13 +171,10 @@ def ingest_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_week_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the weekly mart, merge newly landed records into it, read it back."""
-    run = run_folder(spark, "upsert")
-    raw_paths = [table_path(data_dir, RAW_TABLE)]
-    refresh.build_week_state(spark, raw_paths, f"{run}/warehouse")
-    return refresh.incremental_week_upsert(
-        spark, landed_lines(spark, data_dir), raw_paths, f"{run}/raw_appends", f"{run}/warehouse", LOAD_DAY
-    )
+    """Store the marts, load what landed since, merge it into the weekly mart, and read that back."""
+    warehouse = _over_history(spark, data_dir, "upsert")
+    named_tables.refresh_marts(spark, warehouse)
+    return named_tables.merge_new_files(spark, warehouse, landed_lines(spark, data_dir), LOAD_DAY)
 
 
 # Reference SQL (DuckDB) for the jobs above, over nod_feed and feed_lines.
@@ -184,3 +219,45 @@ INCREMENTAL_WEEK_UPSERT_SQL = marts.county_week_mart_sql(
     )
 )
 SCAN_TABLE_SQL = "SELECT * FROM nod_feed"
+
+_RESENT = (
+    f"SELECT file_path FROM ({landing.VALIDATE_FEED_FILES_SQL}) WHERE loadable AND file_path IN (SELECT source_file FROM nod_feed)"
+)
+RESTATE_RESENT_FILES_SQL = marts.county_week_mart_sql(
+    staging.staged_sql_over(
+        f"(SELECT {_RAW_SELECT} FROM nod_feed WHERE source_file NOT IN ({_RESENT}) UNION ALL "
+        f"{_LOADED} FROM ({landing.ACCEPTED_RECORDS_SQL}) WHERE source_file IN ({_RESENT}))"
+    )
+)
+_RECORD = "source_file, file_line, " + ", ".join(f'"{f}"' for f in FEED_FIELDS)
+UNDO_REPEATED_LOADS_SQL = (
+    f"WITH a AS (SELECT source_file, count(*) AS rows_after, count(DISTINCT day) AS loads_after FROM (SELECT {_RECORD}, min(ingest_date) AS day "
+    f"FROM nod_feed GROUP BY {_RECORD}) GROUP BY 1), "
+    "b AS (SELECT source_file, count(*) AS rows_before, count(DISTINCT ingest_date) AS loads_before FROM nod_feed GROUP BY 1) "
+    "SELECT source_file, rows_before, rows_after, loads_before, loads_after FROM a JOIN b USING (source_file)"
+)
+
+
+def _phase_sql(phase: str, days: str) -> str:
+    raw = f"(SELECT * FROM ({landing.ACCEPTED_RECORDS_SQL}) WHERE {days})"
+    staged = staging.staged_sql_over(raw)
+    built = (("mart_nods_by_county_week", marts.county_week_mart_sql), ("mart_nods_by_city", marts.city_mart_sql),
+             ("mart_nods_by_lender", marts.lender_mart_sql))
+    return " UNION ALL ".join([
+        f"SELECT '{phase}' AS phase, 'nods' AS relation, count(*) AS row_count, CAST(NULL AS BIGINT) AS nod_total FROM {raw}",
+        f"SELECT '{phase}', 'stg_nods', count(*), NULL FROM ({staged})",
+        *(f"SELECT '{phase}', '{name}', count(*), CAST(sum(nod_count) AS BIGINT) FROM ({sql(staged)})" for name, sql in built),
+    ])
+
+
+_FILE_DAY = "regexp_extract(source_file, 'RETRAN_NODs_(\\d{4}-\\d{2}-\\d{2})\\.csv$', 1)"
+BOOTSTRAP_WAREHOUSE_SQL = f"{_phase_sql('backfill', f"{_FILE_DAY} < '{CUTOVER.isoformat()}'")} UNION ALL {_phase_sql('daily', 'true')}"
+
+
+def _version_sql(version: int, loads: str) -> str:
+    summary = marts.mart_summary_sql(staging.staged_sql_over(f"(SELECT * FROM nod_feed WHERE {loads})"))
+    total = "CASE WHEN mart_rows > 0 THEN nod_total END"
+    return f"SELECT mart, {version} AS version, mart_rows, {total} AS nod_total, {str(version == 3).lower()} AS current FROM ({summary})"
+
+
+PRUNE_MART_VERSIONS_SQL = f"{_version_sql(2, f"ingest_date <= DATE '{GROWTH_DAYS[1].isoformat()}'")} UNION ALL {_version_sql(3, 'true')}"

@@ -41,10 +41,11 @@ FLOAT_FIELDS: tuple[str, ...] = (
 # Load columns that precede the feed fields in the raw table.
 LOAD_COLUMNS: tuple[str, ...] = ("source_file", "file_line", "ingest_date")
 
-# Feed file names: RETRAN_NODs_<yyyy-MM-dd>.csv
+# Feed file names: RETRAN_NODs_*.csv, as a rule with a date: RETRAN_NODs_<yyyy-MM-dd>.csv
 FEED_FILE_PREFIX = "RETRAN_NODs_"
 FEED_FILE_REGEX = r"^RETRAN_NODs_(\d{4}-\d{2}-\d{2})\.csv$"
 FEED_FILE_GLOB = "RETRAN_NODs_*.csv"
+FEED_NAME_REGEX = r"^RETRAN_NODs_.*\.csv$"
 
 
 def feed_schema() -> T.StructType:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from nodflow.functions.parsing import DECIMAL_NUMBER
 from nodflow.operators.joins import join_small
 from nodflow.session import shared_root
-from nodflow.schema import FEED_FIELDS, FEED_FILE_REGEX, FLOAT_FIELDS, feed_text_schema
+from nodflow.schema import FEED_FIELDS, FEED_FILE_REGEX, FEED_NAME_REGEX, FLOAT_FIELDS, feed_text_schema
 
 LINE_COLUMNS = ("file_path", "line_no", "line")
 
@@ -117,8 +117,8 @@ def file_name(path: Column) -> Column:
 
 
 def matches_feed_name(path: Column) -> Column:
-    """Whether a file is named like the feed: RETRAN_NODs_yyyy-MM-dd.csv."""
-    return file_name(path).rlike(FEED_FILE_REGEX)
+    """Whether a file is named like the feed: RETRAN_NODs_*.csv."""
+    return file_name(path).rlike(FEED_NAME_REGEX)
 
 
 def feed_file_date(path: Column) -> Column:
