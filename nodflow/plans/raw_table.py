@@ -2,7 +2,7 @@
 
 The raw table is Parquet partitioned by ``ingest_date`` (the load day) with
 rows ordered by ``county`` inside each file.  A daily load appends one
-file's records; a backfill replaces the whole table with one load day.
+file's records (``named_tables`` holds backfills and corrections).
 Nothing is deduplicated: loading a file twice doubles its rows, as the
 vendor feed's loader does.
 """
@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from nodflow.operators.landing import accepted_records, file_records, validate_feed_files
-from nodflow.plans.storage import replace_table
 from nodflow.schema import FEED_FILE_GLOB, FEED_FILE_PREFIX
 from nodflow.sources.feed_lines import landed_lines
 from nodflow.sources.tables import RAW_COLUMNS
@@ -52,18 +51,6 @@ def load_append(records: DataFrame, raw_dir: str, ingest_date: dt.date) -> int:
     return rows
 
 
-def load_replace(records: DataFrame, table_root: str, ingest_date: dt.date) -> tuple[str, int]:
-    """Replace the whole raw table with records of one load day; returns (version, rows).
-
-    The new table is written as a new version; the previous one stays
-    readable until the write has finished.
-    """
-    obs = Observation("raw_replace")
-    raw = ingest_layout(records, ingest_date).observe(obs, F.count(F.lit(1)).alias("rows"))
-    path = replace_table(raw, table_root, partition_by=("ingest_date",), sort_by=("ingest_date", "county"))
-    return path, int(obs.get["rows"])
-
-
 def day_file_path(folder: str, day: dt.date) -> str:
     """Path of a drop folder's feed file for a day."""
     return f"{folder.rstrip('/')}/{FEED_FILE_PREFIX}{day.isoformat()}.csv"

@@ -1,12 +1,8 @@
-"""Refresh jobs: full rebuild of the marts, the daily load, and the incremental weekly merge.
+"""Refresh jobs: full rebuild of the marts, and the daily load.
 
-Stored tables live under a caller-supplied warehouse folder:
-
-* ``<warehouse>/marts`` the marts, as versions that hold a folder for each mart:
-  ``mart_county_week`` partitioned by ``week_month``, ``mart_city`` and
-  ``mart_lender`` ordered by county (``read_mart`` finds the live ones);
-* ``<warehouse>/county_week_state`` the weekly mart with the exact sums and
-  counts behind its means, so new records merge without a rescan.
+The marts live under a caller-supplied warehouse folder, in ``<warehouse>/marts``, as versions that hold a
+folder for each mart: ``mart_county_week`` partitioned by ``week_month``, ``mart_city`` and
+``mart_lender`` ordered by county (``read_mart`` finds the live ones).
 
 Each full rebuild writes a new version (see ``storage``); the previous marts
 stay live until all the new ones are complete, then all switch at once.
@@ -14,23 +10,15 @@ stay live until all the new ones are complete, then all switch at once.
 
 from __future__ import annotations
 
-import contextlib
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nodflow.functions.measures import exact_count_expr, exact_sum_expr, mean_from_parts
-from nodflow.functions.parsing import week_start
-from nodflow.operators.grouping import dated_groups
-from nodflow.operators.joins import join_small
-from nodflow.operators.landing import accepted_records
-from nodflow.operators.marts import COUNTY_WEEK_COLUMNS
 from nodflow.operators.rollup import mart_rollup, split_rollup
-from nodflow.operators.staging import publish_view, stage_filings
-from nodflow.plans.raw_table import daily_append, ingest_layout, load_append
+from nodflow.operators.staging import publish_view
+from nodflow.plans.raw_table import daily_append
 from nodflow.plans.storage import (
     finish_version,
     new_version_path,
@@ -39,18 +27,16 @@ from nodflow.plans.storage import (
     write_monthly,
 )
 from nodflow.session import shared_root
-from nodflow.sources.tables import read_raw
 
 MART_TABLES = {"county_week": "mart_county_week", "city": "mart_city", "lender": "mart_lender"}
 MARTS = "marts"
-STATE_TABLE = "county_week_state"
 STAGING_VIEW = "stg_filings"
 
 
 def mart_summary(spark: SparkSession, versions: dict[str, str]) -> DataFrame:
-    """One row per stored mart version: rows and the sum of nod_count."""
+    """One row per stored mart version: rows and the sum of nod_count (an empty one may have no file to tell its columns)."""
     parts = [
-        spark.read.parquet(path).agg(
+        spark.read.schema("nod_count bigint").parquet(path).agg(
             F.lit(mart).alias("mart"),
             F.count(F.lit(1)).alias("mart_rows"),
             F.coalesce(F.sum("nod_count"), F.lit(0)).cast("bigint").alias("nod_total"),
@@ -117,88 +103,3 @@ def daily_refresh(
     """
     daily_append(spark, lines, folder, append_dir, day=day, ingest_date=ingest_date)
     return refresh_models(spark, list(dict.fromkeys([*raw_paths, append_dir])), warehouse)
-
-
-# Incremental weekly merge.
-
-MEASURES = ("loan_amt", "ltv", "min_bid")
-
-
-def county_week_state(staged: DataFrame) -> DataFrame:
-    """Weekly mart groups with the additive state behind their means: exact sums and counts."""
-    aggs = [F.count(F.lit(1)).alias("nod_count")]
-    for m in MEASURES:
-        aggs += [F.expr(exact_sum_expr(m)).alias(f"{m}_sum"), F.expr(exact_count_expr(m)).alias(f"{m}_n")]
-    weeks = staged.groupBy(week_start("recording_date").alias("week_start"), "county_name")
-    return dated_groups(weeks, "recording_date", *aggs)
-
-
-def state_to_mart(state: DataFrame) -> DataFrame:
-    """The weekly mart's six columns from its stored state."""
-    return state.select(
-        "week_start",
-        "county_name",
-        "nod_count",
-        *[mean_from_parts(f"{m}_sum", f"{m}_n").alias(f"avg_{m}") for m in MEASURES],
-    ).select(*COUNTY_WEEK_COLUMNS)
-
-
-def merge_states(old: DataFrame, delta: DataFrame) -> DataFrame:
-    """Add a delta of weekly state to stored state, key by key (full outer join)."""
-    keys = ["week_start", "county_name"]
-    o, d = old.alias("o"), delta.alias("d")
-    joined = o.join(d, keys, "full_outer")
-
-    def add(c: str, zero):
-        return (F.coalesce(F.col(f"o.{c}"), F.lit(zero)) + F.coalesce(F.col(f"d.{c}"), F.lit(zero))).alias(c)
-
-    cols = [add("nod_count", 0)]
-    for m in MEASURES:
-        s_old, s_new = F.col(f"o.{m}_sum"), F.col(f"d.{m}_sum")
-        total = F.when(s_old.isNull(), s_new).when(s_new.isNull(), s_old).otherwise(s_old + s_new)
-        cols += [total.cast("decimal(38,6)").alias(f"{m}_sum"), add(f"{m}_n", 0).cast("bigint").alias(f"{m}_n")]
-    return joined.select(*keys, cols[0].cast("bigint").alias("nod_count"), *cols[1:])
-
-
-def build_week_state(spark: SparkSession, raw_paths: Sequence[str], warehouse: str) -> str:
-    """Fully rebuild the stored weekly state from the raw table; returns its version path."""
-    state = county_week_state(stage_filings(read_raw(spark, raw_paths)))
-    return write_monthly(state, f"{warehouse.rstrip('/')}/{STATE_TABLE}")
-
-
-def incremental_week_upsert(
-    spark: SparkSession,
-    lines: DataFrame,
-    raw_paths: Sequence[str],
-    append_dir: str,
-    warehouse: str,
-    ingest_date: dt.date | None = None,
-    max_broadcast_files: int = 200_000,
-) -> DataFrame:
-    """Merge newly landed records into the stored weekly mart; returns the stored mart.
-
-    New records are the accepted records of landed files that neither the raw
-    table nor ``append_dir`` holds yet; they are appended to ``append_dir``.
-    Everything there is what landed since the weekly state was built: it is
-    reduced to the same state and added to the stored one, and the sum is
-    published as a new version of the weekly mart.  The stored state itself stays
-    as it is, so a repeated run changes nothing and a run after one that
-    stopped half-way completes it.  The result equals a full rebuild.
-    """
-    ingest_date = ingest_date or dt.datetime.now(dt.timezone.utc).date()
-    shared_root(spark)
-    known = [p for p in raw_paths if p != append_dir]
-    with contextlib.suppress(AnalysisException):  # nothing appended yet
-        read_raw(spark, [append_dir])
-        known.append(append_dir)
-    loaded_files = read_raw(spark, known).select(F.col("source_file").alias("file_path")).distinct()
-    fresh = join_small(lines, loaded_files, "file_path", "left_anti", max_broadcast_files)
-    load_append(accepted_records(fresh), append_dir, ingest_date)
-
-    root = warehouse.rstrip("/")
-    base = read_current(spark, f"{root}/{STATE_TABLE}").drop("week_month")
-    merged = merge_states(base, county_week_state(stage_filings(read_raw(spark, [append_dir]))))
-    version = new_version_path(marts_root(warehouse))
-    write_monthly(state_to_mart(merged), marts_root(warehouse), path=f"{version}/{MART_TABLES['county_week']}")
-    finish_version(spark, version)
-    return read_mart(spark, warehouse, "county_week").select(*COUNTY_WEEK_COLUMNS)

@@ -47,12 +47,18 @@ def pending_files(lines: DataFrame, raw: DataFrame, max_broadcast_files: int = 2
 
 
 def latest_pending_day(spark: SparkSession, data_dir: str) -> tuple[str, dt.date]:
-    """(folder, day) of the newest landed file with data that is not loaded yet."""
-    pending = pending_files(landed_lines(spark, data_dir), read_table(spark, data_dir, RAW_TABLE))
-    row = pending.where(F.col("data_lines") > 0).orderBy(F.desc("file_date"), "folder").limit(1).collect()
-    if not row:
-        raise FileNotFoundError("no landed feed file is waiting to load")
-    return row[0]["folder"], row[0]["file_date"]
+    """(folder, day) of the newest landed file with data that is not loaded yet.
+
+    Files are ordered by the date in their name; only the newest ones are parsed, until one can load.
+    """
+    lines = landed_lines(spark, data_dir)
+    loaded = read_table(spark, data_dir, RAW_TABLE).select(F.col("source_file").alias("file_path")).distinct()
+    named = landing.file_audit(lines).where("file_date IS NOT NULL AND data_lines > 0")
+    waiting = join_small(named, loaded, "file_path", "left_anti", 200_000).orderBy(F.desc("file_date"), "file_path")
+    for row in waiting.select("file_path", "file_date").toLocalIterator():
+        if landing.validate_feed_files(lines.where(F.col("file_path") == row.file_path)).first().loadable:
+            return row.file_path.rpartition("/")[0], row.file_date
+    raise FileNotFoundError("no landed feed file is waiting to load")
 
 
 def publish_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ from nodflow.operators.landing import accepted_records, validate_feed_files
 from nodflow.operators.staging import stage_filings
 from nodflow.plans.raw_table import ingest_layout
 from nodflow.plans.refresh import refresh_models
-from nodflow.plans.storage import batch_folder, complete_folders
+from nodflow.plans.storage import batch_folder, complete_folders, file_system
+from nodflow.schema import raw_schema
 from nodflow.sources.feed_lines import number_lines, text_split_columns
 
 AUDIT_SCHEMA = "file_path string, line_count bigint, data_lines bigint, bad_lines bigint, accepted boolean"
@@ -140,7 +141,8 @@ def stream_ingest(
     Each micro-batch's accepted records are written under ``raw_dir`` in a
     folder of their own (``batch_id=<n>``), partitioned by ingest_date and
     ordered by county like every raw load.  The marts are rebuilt from the
-    history locations plus this table; returns per-mart rows and totals.
+    history locations plus this table, which is empty until something lands; returns
+    per-mart rows and totals.
     """
     day = ingest_date or dt.datetime.now(dt.timezone.utc).date()
 
@@ -154,4 +156,8 @@ def stream_ingest(
         )
 
     _run_available(landed_text_stream(spark, root), load, checkpoint_dir)
+    fs, folder = file_system(spark, raw_dir)
+    if not fs.exists(folder):  # nothing has landed yet: an empty table, which the first batch replaces
+        empty = spark.createDataFrame([], raw_schema()).drop("ingest_date")
+        empty.write.parquet(f"{batch_folder(raw_dir, 0)}/ingest_date={day}")
     return refresh_models(spark, [*history_paths, raw_dir], warehouse)

@@ -1,4 +1,4 @@
-"""Stored tables and refresh jobs: replacement, layout, appends, the daily job and the incremental merge."""
+"""Stored tables and refresh jobs: replacement, layout, appends and the daily job."""
 
 import datetime as dt
 import os
@@ -88,16 +88,6 @@ def test_appending_twice_doubles_counts_not_means(spark, tmp_path):
         assert twice[k].nod_count == 2 * r.nod_count and twice[k].avg_ltv == r.avg_ltv
 
 
-def test_backfill_replaces_everything_with_one_load_day(spark, tmp_path):
-    root = str(tmp_path / "raw")
-    records = golden_raw(spark).drop("ingest_date")
-    raw_table.load_replace(records, root, dt.date(2025, 7, 1))
-    _, n = raw_table.load_replace(records.limit(3), root, dt.date(2025, 7, 2))
-    current = read_raw(spark, [storage.current_version(spark, root)])
-    assert n == 3 and current.count() == 3
-    assert [r.ingest_date for r in current.select("ingest_date").distinct().collect()] == [dt.date(2025, 7, 2)]
-
-
 def test_daily_append_refuses_missing_and_bad_files(spark, tmp_path):
     header = "ltv,APN" + ",x" * 107
     rows_ = [("drop_00/RETRAN_NODs_2026-04-02.csv", 1, header), ("drop_00/RETRAN_NODs_2026-04-02.csv", 2, "1,2")]
@@ -110,11 +100,6 @@ def test_daily_append_refuses_missing_and_bad_files(spark, tmp_path):
     assert not os.path.exists(raw_dir)
 
 
-def _full_rebuild(spark, sf001, extra):
-    base = spark.read.parquet(table_path(sf001, "nod_feed")).select(*RAW_COLUMNS)
-    return marts.mart_county_week(staging.stage_filings(base.unionByName(extra)))
-
-
 def test_daily_refresh_and_retry(spark, tmp_path, sf001):
     lines = landed_lines(spark, sf001)
     nod = spark.read.parquet(table_path(sf001, "nod_feed"))
@@ -139,33 +124,6 @@ def test_daily_refresh_and_retry(spark, tmp_path, sf001):
     assert {r.mart: (r.mart_rows, r.nod_total) for r in retried.collect()} == got
 
 
-def test_incremental_upsert_equals_full_rebuild(spark, tmp_path, sf001):
-    raw_paths = [table_path(sf001, "nod_feed")]
-    wh = str(tmp_path / "wh")
-    refresh.build_week_state(spark, raw_paths, wh)
-    lines = landed_lines(spark, sf001)
-    merged = refresh.incremental_week_upsert(spark, lines, raw_paths, str(tmp_path / "app"), wh, dt.date(2027, 1, 8))
-    appended = read_raw(spark, [str(tmp_path / "app")])
-    want = _full_rebuild(spark, sf001, appended)
-    assert rows_equal(rows(merged), rows(want))[0]
-    stored = refresh.read_mart(spark, wh, "county_week").drop("week_month")
-    assert rows_equal(rows(stored), rows(want))[0]
-    again = refresh.incremental_week_upsert(spark, lines, raw_paths, str(tmp_path / "app"), wh, dt.date(2027, 1, 8))
-    assert read_raw(spark, [str(tmp_path / "app")]).count() == appended.count()
-    assert rows_equal(rows(again), rows(want))[0]
-
-
-def test_incremental_upsert_completes_a_run_that_stopped_after_the_append(spark, tmp_path, sf0001):
-    raw_paths, wh, app = [table_path(sf0001, "nod_feed")], str(tmp_path / "wh"), str(tmp_path / "app")
-    refresh.build_week_state(spark, raw_paths, wh)
-    lines = landed_lines(spark, sf0001)
-    loaded = read_raw(spark, raw_paths).select(F.col("source_file").alias("file_path")).distinct()
-    raw_table.load_append(landing.accepted_records(lines.join(loaded, "file_path", "left_anti")), app, dt.date(2027, 1, 8))
-    merged = refresh.incremental_week_upsert(spark, lines, raw_paths, app, wh, dt.date(2027, 1, 8))
-    want = marts.mart_county_week(staging.stage_filings(read_raw(spark, [*raw_paths, app])))
-    assert rows_equal(rows(merged), rows(want))[0]
-
-
 def test_refresh_after_a_file_without_data_lines(spark, tmp_path, sf0001):
     header = spark.createDataFrame([("drop_00/RETRAN_NODs_2026-04-02.csv", 1, "ltv,APN" + ",x" * 107)], "file_path string, line_no int, line string")
     summary = refresh.daily_refresh(

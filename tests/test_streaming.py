@@ -83,6 +83,17 @@ def test_stream_ingest_equals_a_backfill(spark, tmp_path):
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, backfill.collect()))
 
 
+def test_stream_ingest_before_anything_has_landed(spark, tmp_path):
+    root, day = tmp_path / "landing", dt.date(2027, 1, 8)
+    (root / "drop_00").mkdir(parents=True)
+    places = [str(tmp_path / p) for p in ("raw", "cp", "wh")]
+    summary = ingest.stream_ingest(spark, str(root), *places, (), day)
+    assert {r.mart: r.nod_total for r in summary.collect()} == {"county_week": 0, "city": 0, "lender": 0}
+    land(root, "RETRAN_NODs_2026-04-01.csv", [HEADER, filing("A-1", "OC", "03/30/26")])
+    summary = ingest.stream_ingest(spark, str(root), *places, (), day)
+    assert {r.mart: r.nod_total for r in summary.collect()}["county_week"] == 1
+
+
 def forget_last_commit(cp):
     # Simulates a crash after a batch wrote its output but before the stream recorded the batch
     # as done: on restart the same batch runs again over the same files.
