@@ -12,11 +12,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from nodflow.llm.text import annotate, text_slices, words_of
+from nodflow.llm.byte_pairs import encode_texts, encoder_of, read_specification
+from nodflow.llm.text import annotate
 from nodflow.session import shared_root
 from nodflow.sources.tables import read_table
 
@@ -28,12 +30,12 @@ STEP = 8
 SLICE_ROWS = 200_000
 
 
-def _counter():
-    def run(texts: pa.Array) -> list[pa.Array]:
-        counts = [np.bincount(words_of(data, offsets)[2], minlength=len(offsets) - 1) for _, _, data, offsets in text_slices(texts)]
-        return [pa.array(np.concatenate(counts) if counts else [], pa.int64())]
+def _counter(specification: str):
+    def start():
+        encoder = encoder_of(specification)
+        return lambda texts: [pc.list_value_length(encode_texts(texts, encoder)).cast(pa.int64())]
 
-    return run
+    return start
 
 
 def candidate_lengths(longest: int) -> np.ndarray:
@@ -102,9 +104,13 @@ def pack(lengths: DataFrame, length: str = "n_tokens", buckets: int = BUCKETS, b
     return dealt.withColumn("batch", batch).drop("_id", "_slice")
 
 
-def pack_documents(docs: DataFrame, text: str = "text", kept: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """Columns ``kept``, ``n_tokens`` (words) and the bucket and batch of every document."""
-    return pack(annotate(docs, text, list(kept), {"n_tokens": LongType()}, _counter))
+def pack_documents(docs: DataFrame, text: str = "text", kept: Sequence[str] = ("doc_id",), specification: str | None = None) -> DataFrame:
+    """Columns ``kept``, ``n_tokens`` and the bucket and batch of every document.
+
+    Tokens are those of the ``byte_pairs`` vocabulary in ``specification`` (by default the one in TOKENIZER_DIR).
+    Kept columns named like a result are replaced.
+    """
+    return pack(annotate(docs, text, list(kept), {"n_tokens": LongType()}, _counter(specification or read_specification())))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -212,7 +212,8 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", word
     apart_bits = sum((F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(BITS // 64)), F.lit(0))
     able = apart_bits * (100 + percent) <= (100 - percent) * (F.col("size") + F.col("size_b"))
     apart = one.join(two, (one.part == two.part) & (F.col("node") < F.col("node_b")) & (F.col("root") != F.col("root_b")) & able)
-    apart = apart.select(F.col("node").alias("a"), F.col("node_b").alias("b"))
+    # Like texts share many parts; each pair goes on once.
+    apart = apart.select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct()
     roots = connected(first.union(linked(apart.join(near, ["a", "b"], "left_anti"))))
 
     placed = measured.join(roots.select(F.col("a").alias("node"), F.col("b").alias("root")), "node", "left")

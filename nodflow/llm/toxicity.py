@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,17 +22,19 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType, DoubleType
 
 from nodflow.llm.text import annotate
+from nodflow.session import shared_root
 from nodflow.sources.tables import read_table
 
 WINDOW = 1024
 #: Bytes of a dictionary; the words with most contexts are kept.
 DICTIONARY_BYTES = 4096
-#: Labelled documents of each kind that the model is fitted on, and characters read of each.
+#: Labelled documents of each kind that the model is fitted on.
 TRAINING_ROWS = 2000
-TRAINING_CHARS = 20_000
+#: How many false alarms a missed toxic document weighs as much as.
+MISS_COST = 4.0
 MIN_CONTEXTS = 6
 MIN_RATIO = 15
 
@@ -51,20 +53,24 @@ def _plain(text: str) -> bytes:
     return b"  " + b"  ".join(text.encode().translate(PLAIN).split()) + b"  "
 
 
+def _pairs(text: str) -> set[tuple[bytes, bytes]]:
+    """The different places (by the word before) in which words stand."""
+    words = text.encode().translate(PLAIN).split()
+    return set(zip(words, words[1:]))
+
+
 def _contexts(texts: Iterable[str]) -> Counter[bytes]:
-    """In how many different places (by the word before) each word stands."""
-    pairs = set()
-    for text in texts:
-        words = text.encode().translate(PLAIN).split()
-        pairs.update(zip(words, words[1:]))
-    return Counter(word for _, word in pairs)
+    return Counter(word for _, word in set().union(*map(_pairs, texts)))
 
 
 def _dictionary(of: Counter[bytes], other: Counter[bytes]) -> bytes:
     share = other.total() / max(1, of.total())
-    typical = [w for w, n in of.items() if n >= MIN_CONTEXTS and len(w) > 3 and n * share > MIN_RATIO * (other[w] + 0.5)]
-    words = b"".join(b"  " + w + b"  " for w in sorted(typical, key=lambda w: (of[w], w)))
-    return words[-DICTIONARY_BYTES:].rjust(64, b"0")
+    return _joined(sorted((n, w) for w, n in of.items() if n >= MIN_CONTEXTS and len(w) > 3 and n * share > MIN_RATIO * (other[w] + 0.5)))
+
+
+def _joined(typical: Sequence[tuple[int, bytes]]) -> bytes:
+    """The dictionary of ascending (contexts, word) pairs."""
+    return b"".join(b"  " + w + b"  " for _, w in typical)[-DICTIONARY_BYTES:].rjust(64, b"0")
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -106,11 +112,15 @@ def fit_model(toxic: Sequence[str], ordinary: Sequence[str], share: float) -> To
     of_toxic, of_ordinary = (_contexts(t[: (len(t) + 1) // 2]) for t in (toxic, ordinary))
     model = ToxicityModel(_dictionary(of_toxic, of_ordinary), _dictionary(of_ordinary, of_toxic), (0.0, 0.0, 0.0))
     scorer = Scorer(model)
-    rest = [[scorer.evidence(t) for t in texts[(len(texts) + 1) // 2 :]] for texts in (toxic, ordinary)]
-    if not rest[0] or not rest[1]:
+    return calibrated(model, *([scorer.evidence(t) for t in texts[(len(texts) + 1) // 2 :]] for texts in (toxic, ordinary)), share)
+
+
+def calibrated(model: ToxicityModel, toxic: Sequence[tuple], ordinary: Sequence[tuple], share: float) -> ToxicityModel:
+    """Weigh the evidence by a logistic regression; ``share`` is the weight of the toxic texts among all."""
+    if not toxic or not ordinary:
         return model._replace(weights=(float(np.log((share + 1e-6) / (1 - share + 1e-6))), 0.0, 0.0))
-    x = np.column_stack([np.ones(len(rest[0]) + len(rest[1])), np.array(rest[0] + rest[1])])
-    y = np.repeat([1.0, 0.0], [len(rest[0]), len(rest[1])])
+    x = np.column_stack([np.ones(len(toxic) + len(ordinary)), np.array([*toxic, *ordinary])])
+    y = np.repeat([1.0, 0.0], [len(toxic), len(ordinary)])
     weight = np.where(y == 1, share / y.sum(), (1 - share) / (1 - y).sum()) * len(y)
     w = np.zeros(3)
     for _ in range(50):  # Newton's steps for a logistic regression with a small ridge
@@ -120,20 +130,48 @@ def fit_model(toxic: Sequence[str], ordinary: Sequence[str], share: float) -> To
     return model._replace(weights=tuple(map(float, w)))
 
 
-def learn(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """Fit on at most ``rows`` documents of each kind, chosen by a hash of their id.
+def _find_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for toxic, text in zip(*(c.to_pylist() for c in batch.columns)):
+            found = list(_pairs(text or ""))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([toxic] * len(found), pa.int32()), *(pa.array([p[k] for p in found], pa.binary()) for k in (0, 1))], ["toxic", "before", "word"])
 
-    ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1).  Without
-    labels of both kinds every text gets the share of toxic labels as score.
+
+def learn(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, miss_cost: float = MISS_COST) -> ToxicityModel:
+    """Fit on at most ``rows`` documents of each kind, chosen by a hash of their id, and on their whole texts.
+
+    ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1).  Of rows with the same id one is used.
+    A missed toxic document counts as much as ``miss_cost`` false alarms.  Without labels of both kinds every text gets
+    one and the same score.  Words and evidence are counted in tasks; only dictionary words and numbers come back.
     """
-    known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "toxic")
+    shared_root(docs.sparkSession)
+    known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     counts = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     ranked = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows) for k in (0, 1)]
     chosen = F.broadcast(ranked[0].union(ranked[1]))  # twice `rows` pairs at most
-    text = F.left(F.coalesce(F.col("text"), F.lit("")), F.lit(TRAINING_CHARS)).alias("text")
-    sample = docs.select("doc_id", text).join(chosen, "doc_id").select("doc_id", "toxic", "text").limit(4 * rows).collect()
-    sample.sort()
-    return fit_model(*([r.text for r in sample if r.toxic == k] for k in (1, 0)), counts.get(1, 0) / max(1, sum(counts.values())))
+    half = F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2)).alias("half")
+    sample = docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    sample = sample.select(half, "toxic", "text").repartition(32).checkpoint()
+
+    pairs = sample.where("half = 0").select("toxic", "text").mapInArrow(_find_pairs, "toxic int, before binary, word binary")
+    words = pairs.distinct().groupBy("word").agg(*(F.count_if(F.col("toxic") == k).alias(n) for k, n in ((1, "toxic"), (0, "ordinary")))).checkpoint()
+    total = words.agg(F.sum("toxic"), F.sum("ordinary")).first()
+    made = []
+    for of, other, share in (("toxic", "ordinary", (total[1] or 0) / max(1, total[0] or 0)), ("ordinary", "toxic", (total[0] or 0) / max(1, total[1] or 0))):
+        n = F.col(of)
+        typical = words.where((n >= MIN_CONTEXTS) & (F.octet_length("word") > 3) & (n * share > MIN_RATIO * (F.col(other) + 0.5)))
+        most = typical.orderBy(F.desc(of), F.desc("word")).limit(DICTIONARY_BYTES // 8).collect()  # words that can fit at all
+        made.append(_joined([(r[of], bytes(r.word)) for r in reversed(most)]))
+    model = ToxicityModel(*made, (0.0, 0.0, 0.0))
+
+    def start():
+        scorer = Scorer(model)
+        return lambda texts: [pa.array([scorer.evidence(t) for t in texts.to_pylist()], pa.list_(pa.float64()))]
+
+    found = annotate(sample.where("half = 1"), "text", ["toxic"], {"evidence": ArrayType(DoubleType())}, start).collect()
+    toxic = miss_cost * counts.get(1, 0)
+    return calibrated(model, *([r.evidence for r in found if r.toxic == k] for k in (1, 0)), toxic / max(1, toxic + counts.get(0, 0)))
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel, text: str = "text", kept: list[str] | None = None) -> DataFrame:
