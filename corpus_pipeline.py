@@ -4,6 +4,9 @@ Documents pass the STAGES in order: junk goes, toxic documents go, one document
 of each group of near copies stays, credentials are masked, and the rest is
 packed into batches.  Every stage but the last returns the columns of
 ``documents``; each result is written as Parquet and read again for the next stage.
+
+Columns beyond ``doc_id``, ``text`` and ``source`` may have any name: they travel in a
+struct, out of the way of the operations' own columns, and come out as they went in.
 """
 
 from __future__ import annotations
@@ -12,21 +15,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nodflow.llm import packing, quality_rules, secret_scan, similar_texts, toxicity
+from nodflow.llm.text import quoted
 from nodflow.session import run_folder
 from nodflow.sources.tables import read_table
 
+READ = ("doc_id", "text", "source")
+OTHERS = "_other_columns"
+
+
+def folded(docs: DataFrame) -> DataFrame:
+    """The columns that stages read, and all others in a struct."""
+    others = [quoted(c) for c in docs.columns if c not in READ]
+    return docs.select(*READ, F.struct(F.lit(0).alias("_"), *others).alias(OTHERS))
+
+
+def unfolded(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The documents' own columns again, without what a stage added."""
+    return df.select(*(F.col(c) if c in READ else F.col(f"{OTHERS}.{quoted(c)}").alias(c) for c in columns))
+
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules and come from a sound host."""
-    judged = quality_rules.judge_documents(docs)
-    return judged.where("kept").select(docs.columns)
+    return unfolded(quality_rules.judge_documents(folded(docs)).where("kept"), docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score is below one half."""
+    """Documents whose toxicity score is below one half, learnt from the labels of all ``documents``."""
     labels = read_table(spark, sf_dir, "labels").where(~toxicity.held_out("doc_id"))
-    scored = toxicity.score_documents(docs, toxicity.learn(docs, labels))
-    return scored.where("score < 0.5").select(docs.columns)
+    model = toxicity.learn(read_table(spark, sf_dir, "documents"), labels)
+    return unfolded(toxicity.score_documents(folded(docs), model).where("score < 0.5"), docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,22 +52,26 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Ids may be repeated or NULL, so rows are told apart by a number that is stored with them first.
     """
     path = run_folder(spark, "rows")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("document")).write.parquet(path)
     rows = spark.read.parquet(path)
-    key = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")
-    groups = similar_texts.similar_texts(rows.select(key.alias("key"), "text"), key="key")
-    copies = groups.where("component_id <> key").select("key._row")
-    return rows.join(copies, "_row", "left_anti").select(docs.columns)
+    key = F.struct(F.col("document.doc_id").isNull().alias("last"), F.col("document.doc_id"), F.col("number"))
+    groups = similar_texts.similar_texts(rows.select(key.alias("key"), "document.text"), key="key")
+    copies = groups.where("component_id <> key").select("key.number")
+    return rows.join(copies, "number", "left_anti").select("document.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with credentials replaced by a mark."""
-    return secret_scan.mask_secrets(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """All documents, with credentials replaced by a mark; ``n_chars`` is counted again."""
+    masked = unfolded(secret_scan.mask_secrets(folded(docs)), docs.columns)
+    return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document's length, bucket and batch."""
-    return packing.pack_documents(docs)
+    """Every document with its text, number of tokens, bucket and batch, and its other columns in ``document``."""
+    others = [quoted(c) for c in docs.columns if c not in ("doc_id", "text")]
+    rows = docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("document"))
+    packed = packing.pack_documents(rows, kept=["doc_id", "text", "document"])
+    return packed.withColumn("document", F.col("document").dropFields("_")) if others else packed.drop("document")
 
 
 STAGES = [
