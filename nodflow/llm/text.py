@@ -7,6 +7,7 @@ one running sum over the bytes; nothing loops over words in Python.
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
@@ -126,11 +127,19 @@ def annotate(
             for at, to, _, _ in text_slices(batch.column(0), BATCH_BYTES):
                 part = batch.slice(at, to - at)
                 yield pa.RecordBatch.from_arrays([part.column(1), *work(part.column(0))], ["row", *found])
+        free_memory()
 
     out = wide.mapInArrow(run, StructType([wide.schema["row"], *fields]))
     return out.select(*(F.col(f"row.{quoted(c)}").alias(c) for c in kept), *map(quoted, found))
 
 
+def free_memory() -> None:
+    """Hand unused memory back, so that a worker that waits for its next task holds little."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only glibc has it
+        trim(0)
+
+
 def joined(ids: pa.Array, spelled: pa.Array) -> pa.Array:
     """The spellings (a large binary array) of each row's ids, put one after the other."""
     parts = spelled.take(ids.flatten())
