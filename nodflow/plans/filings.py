@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nodflow.operators import aggregates, audits, marts, parcels, profiles, reports, staging
+from nodflow.operators import aggregates, audits, lenders, marts, nowcast, parcels, profiles, reports, staging
+from nodflow.plans import storage
+from nodflow.session import run_folder
 from nodflow.sources.tables import read_table
 
 RAW_TABLE = "nod_feed"
@@ -292,3 +294,15 @@ def parcel_latest_notice(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every parcel's notices, joined into episodes of default."""
     return parcels.default_episodes(staged_filings(spark, data_dir))
+
+
+def unify_lenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a lender with its one name, stored as a table that other jobs can join, and read back."""
+    root = f"{run_folder(spark, 'lenders')}/lender_names"
+    storage.replace_table(lenders.unify_lenders(staged_filings(spark, data_dir)), root)
+    return storage.read_current(spark, root)
+
+
+def weekly_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly filings by county, seen so far and expected in the end."""
+    return nowcast.weekly_nowcast(staging.stage_loads(raw_rows(spark, data_dir)))

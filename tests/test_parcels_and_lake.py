@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from nodflow.operators import lake, parcels, staging
+from nodflow.operators import lake, lenders, nowcast, parcels, staging
 from nodflow.schema import FEED_FIELDS
 from tests.fixtures import raw_frame
 
@@ -65,3 +65,27 @@ def test_states_of_landed_and_loaded_files(spark):
         "waiting": (0, 0, None, False, "waiting"), "loaded": (2, 1, first, False, "loaded"),
         "resent": (2, 2, dt.date(2026, 4, 1), True, "resent"), "gone": (1, 1, first, False, "not_landed"),
     }
+
+
+def test_spellings_of_a_lender_share_its_commonest_name(spark):
+    names = ["Acme Bank, N.A."] * 2 + ["ACME BANK NA", "acme-bank na", "Société 1", "SOCIÉTÉ 1", "Societe 1", "--", "..", "", None]
+    raw = raw_frame(spark, [{"APN": "A", "beneficiary_name": n} for n in names])
+    got = {r.lender_name: tuple(r)[1:] for r in lenders.unify_lenders(staging.stage_filings(raw)).collect()}
+    acme = ("Acme Bank, N.A.", 4, 1)
+    assert got == {
+        "Acme Bank, N.A.": (2, *acme), "ACME BANK NA": (1, *acme), "acme-bank na": (1, *acme), "--": (1, "--", 2, 2), "..": (1, "--", 2, 2),
+        "SOCIÉTÉ 1": (1, "SOCIÉTÉ 1", 2, 3), "Société 1": (1, "SOCIÉTÉ 1", 2, 3), "Societe 1": (1, "Societe 1", 1, 4),
+    }
+
+
+def test_recent_weeks_are_scaled_by_the_delays_of_earlier_ones(spark):
+    def filings(recorded, arrived, n, first=2, **more):
+        file = f"drop_00/RETRAN_NODs_{arrived}.csv"
+        return [{"APN": "A", "county": "OC", "recording_date": recorded, "source_file": file, "file_line": first + i, **more} for i in range(n)]
+
+    # Weeks of 4, 11 and 18 January: half of the first week's filings came a week late.
+    rows = filings("01/05/26", "2026-01-06", 2) + filings("01/05/26", "2026-01-13", 2) + filings("01/12/26", "2026-01-13", 3, 10)
+    rows += filings("01/12/26", "2026-01-20", 3) + filings("01/19/26", "2026-01-20", 5, 10)
+    rows += filings("01/19/26", "2026-01-20", 5, 10, ingest_date=dt.date(2026, 2, 1)) + filings("12/01/25", "2026-01-20", 1, 50) + filings(None, "2026-01-20", 1, 51)
+    got = {r.week_start.day: (r.seen, r.expected) for r in nowcast.weekly_nowcast(staging.stage_loads(raw_frame(spark, rows))).collect()}
+    assert got == {4: (4, 4.0), 11: (6, 6.0), 18: (5, 10.0)}
