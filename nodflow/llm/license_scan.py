@@ -37,6 +37,30 @@ TEMPLATES = [
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("MPL-1.1", "Licensed under the Mozilla Public License, version 1.1."),
     ("MPL-1.1", 'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use this file except in compliance with the License.'),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software. Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("BSL-1.0", 'Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the following:'),
+    ("CC0-1.0", "Licensed under CC0 1.0 Universal."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("EPL-1.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+]
+
+#: The BSD licences share their opening ("BSD" above) and differ in the number of conditions.
+_conditions = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+TEMPLATES += [
+    ("BSD-2-Clause", _conditions),
+    ("BSD-3-Clause", _conditions + " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
 ]
 
 #: The GNU licences differ in a word or a number; "GPL" and the like stand for a notice without a version.
@@ -61,9 +85,18 @@ for _version, _scope in (("4.0", "International"), ("3.0", "Unported"), ("2.5",
             (f"CC-{_code}-{_version}", f"This work is licensed under a Creative Commons {_terms} {_version} {_scope} License."),
         ]
 
+#: Tags of one line, as in source files.  Names without a version aren't SPDX names.
+TEMPLATES += [
+    (name, f"SPDX-License-Identifier: {name}{ending}")
+    for name in sorted({name for name, _ in TEMPLATES} - {"BSD", "GPL", "LGPL", "AGPL"})
+    for ending in (("", "-only", "-or-later") if "GPL" in name else ("",))
+]
+
 
 def words(text: Column) -> Column:
-    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+    """Lower-case words.  A tag names its licence twice, so that the name outweighs the words that all tags share."""
+    named = F.regexp_replace(F.lower(text), r"spdx-license-identifier:\s*\(?([a-z0-9.+-]+)", "spdx license identifier $1 license $1")
+    return F.split(F.trim(F.regexp_replace(named, r"[^\p{L}\p{N}]+", " ")), " ")
 
 
 def word_pairs(of: Column) -> Column:
@@ -122,15 +155,26 @@ def scan_licenses(docs: DataFrame, text: str = "text", min_dice: float = MIN_DIC
     result are replaced.
     """
     spark = docs.sparkSession
-    table = spark.createDataFrame(templates, "name string, wording string").select("name", word_pairs(words(F.col("wording"))).alias("pairs"))
-    known = sorted((r.name, sorted(set(r.pairs)), len(r.pairs)) for r in table.collect())  # as many rows as templates
-    literal = F.array(*(F.struct(F.lit(n).alias("name"), F.lit(p).alias("pairs"), F.lit(len(p)).alias("n"), F.lit(k).alias("length")) for n, p, k in known))
-    every = F.lit(sorted({h for _, p, _ in known for h in p}))
+    table = spark.createDataFrame(templates, "name string, wording string").select(
+        "name", word_pairs(words(F.col("wording"))).alias("pairs"), word_pairs(words(F.lit("spdx license")))[0].alias("tag"))
+    rows = table.collect()  # as many as templates
+    known = sorted((r.name, sorted(set(r.pairs)), len(r.pairs)) for r in rows)
+    tag = rows[0].tag
+    tags, notices = ([t for t in known if (tag in t[1]) == is_tag] for is_tag in (True, False))
     ratio = min_dice / (2 - min_dice)  # a set this much smaller than the other can't reach min_dice
 
+    def likely(pairs: Column, among: list[tuple[str, list[int], int]], worth: Callable[[Column], Column]) -> Column:
+        """Templates most of whose pairs occur in the text; none where the text's share of all their pairs isn't ``worth`` a look."""
+        if not among:
+            return F.array()
+        every = F.lit(sorted({h for _, p, _ in among for h in p}))
+        literal = F.array(*(F.struct(F.lit(n).alias("name"), F.lit(p).alias("pairs"), F.lit(len(p)).alias("n"), F.lit(k).alias("length")) for n, p, k in among))
+        return bound(F.array_intersect(pairs, every), lambda held: F.coalesce(
+            F.filter(F.when(worth(held), literal), lambda t: F.size(F.array_intersect(held, t["pairs"])) >= t["n"] * ratio), F.array()))
+
     def matches(pairs: Column) -> Column:
-        able = bound(F.array_intersect(pairs, every), lambda held: F.filter(
-            F.when(F.size(held) >= min(len(p) for _, p, _ in known) * ratio, literal), lambda t: F.size(F.array_intersect(held, t["pairs"])) >= t["n"] * ratio))
+        fewest = min((len(p) for _, p, _ in notices), default=0) * ratio
+        able = F.concat(likely(pairs, notices, lambda held: F.size(held) >= fewest), likely(pairs, tags, lambda held: F.array_contains(held, tag)))
         close = F.filter(F.flatten(F.transform(able, lambda t: passages(pairs, t, ratio))), lambda m: m["less"] <= -min_dice)
         return bound(close, best_of_each_passage)
 
