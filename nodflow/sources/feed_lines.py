@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from nodflow.functions.parsing import DECIMAL_NUMBER
 from nodflow.operators.joins import join_small
-from nodflow.session import shared_root
 from nodflow.schema import FEED_FIELDS, FEED_FILE_REGEX, FEED_NAME_REGEX, FLOAT_FIELDS, feed_text_schema
 
 LINE_COLUMNS = ("file_path", "line_no", "line")
 
+SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+
 # Field of the parsed struct holding the line when its field count is wrong.
 MALFORMED_FIELD = "_malformed_line"
 
@@ -131,9 +132,10 @@ def read_landed_text(spark: SparkSession, root: str, name_glob: str = "*", folde
 
     Files are read as plain splittable text: a large file is spread over
     many tasks, never held whole.  Only a newline ends a line, so a carriage
-    return stays in the line text.  Columns: ``abs_path``, ``block_start``
-    (byte offset of the split the line was read in) and ``line``.
+    return stays in the line text.  Columns: ``abs_path``, ``block_start`` and
+    ``block_length`` (offset and bytes of the split the line was read in) and ``line``.
     """
+    keep_splits(spark)
     base = root.rstrip("/")
     return (
         spark.read.format("text").option("lineSep", "\n").option("pathGlobFilter", name_glob)
@@ -150,11 +152,23 @@ def landed_lines(spark: SparkSession, root: str, name_glob: str = "*", folder_gl
     return number_lines(read_landed_text(spark, root, name_glob, folder_glob), root)
 
 
+def keep_splits(spark: SparkSession) -> None:
+    """Let two reads of the same files split them alike, in the rest of the session.
+
+    By default the size of splits follows the cores at hand, which change when
+    executors come and go.  A setting made by the user stays.
+    """
+    if spark.conf.get(SPLITS_SETTING, None) is None:
+        wanted = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        spark.conf.set(SPLITS_SETTING, str(wanted))
+
+
 def text_split_columns() -> list[Column]:
-    """Columns of a text read that number_lines needs: file, split offset and the line."""
+    """Columns of a text read that number_lines needs: file, split and the line."""
     return [
         F.col("_metadata.file_path").alias("abs_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("_metadata.file_block_length").alias("block_length"),
         F.col("value").alias("line"),
     ]
 
@@ -166,32 +180,25 @@ def number_lines(text: DataFrame, root: str, max_splits: int = 2_000_000) -> Dat
     shuffle in between, so rows keep the order they were read in.  A split
     of a file is read in order by one task, so a line's number is the number
     of lines in the file's earlier splits plus its position in its own
-    split.  Only one row per split (its line count and first row id) is
-    aggregated and joined back, broadcast when there are at most
-    ``max_splits`` splits.
-
-    The id-stamped read is checkpointed to the shared checkpoint folder
-    first: split sizes follow the cluster's core count, which changes when
-    executors come and go, so both uses must see one stored snapshot of
-    splits and ids rather than two scans.
+    split.
+
+    The text is read twice and never stored: a first read only counts the lines
+    of each split.  These counts are stored, and broadcast when there are at most
+    ``max_splits`` splits.  Both reads must split the files alike (see
+    ``keep_splits``).  If they don't, because a setting or a file changed in
+    between, some line falls outside its split's count and the query fails
+    rather than return a wrong number.
     """
-    shared_root(text.sparkSession)
-    read = text.select(
-        "abs_path", "block_start", "line", F.monotonically_increasing_id().alias("_id")
-    ).checkpoint(eager=True)
-    splits = read.groupBy("abs_path", "block_start").agg(
-        F.count(F.lit(1)).alias("_lines"), F.min("_id").alias("_first")
-    )
+    split = ["abs_path", "block_start", "block_length"]
+    read = text.select(*split, "line", F.monotonically_increasing_id().alias("_id"))
+    counts = read.groupBy(*split).agg(F.count(F.lit(1)).alias("_lines"), F.min("_id").alias("_first"))
     earlier = Window.partitionBy("abs_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select(
-        "abs_path", "block_start", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before")
-    )
-    placed = join_small(read, offsets, ["abs_path", "block_start"], "inner", max_splits)
-    return placed.select(
-        relative_path(F.col("abs_path"), root).alias("file_path"),
-        (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("int").alias("line_no"),
-        "line",
-    )
+    offsets = counts.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    placed = join_small(read, offsets, split, "left", max_splits)
+    position = F.col("_id") - F.col("_first")
+    number = F.when(position.between(0, F.col("_lines") - 1), F.col("_before") + position + 1).otherwise(
+        F.raise_error(F.concat(F.lit("read again with other splits: "), "abs_path")).cast("long"))
+    return placed.select(relative_path(F.col("abs_path"), root).alias("file_path"), number.cast("int").alias("line_no"), "line")
 
 
 def relative_path(abs_path: Column, root: str) -> Column:

@@ -31,7 +31,7 @@ from nodflow.plans.raw_table import ingest_layout
 from nodflow.plans.refresh import refresh_models
 from nodflow.plans.storage import batch_folder, complete_folders, file_system
 from nodflow.schema import raw_schema
-from nodflow.sources.feed_lines import number_lines, text_split_columns
+from nodflow.sources.feed_lines import keep_splits, number_lines, text_split_columns
 
 AUDIT_SCHEMA = "file_path string, line_count bigint, data_lines bigint, bad_lines bigint, accepted boolean"
 COUNTS_PREFIX = "through-"
@@ -39,6 +39,7 @@ COUNTS_PREFIX = "through-"
 
 def landed_text_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of files landing in ``root/<folder>/``, unnumbered (see ``text_split_columns``)."""
+    keep_splits(spark)
     reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

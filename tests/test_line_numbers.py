@@ -1,5 +1,8 @@
 """Line numbers of landed files read as splittable text, against Python's own split."""
 
+import pytest
+
+from nodflow.session import shared_root
 from nodflow.sources.feed_lines import landed_lines
 
 
@@ -40,3 +43,23 @@ def test_lines_keep_their_numbers_across_many_splits(spark, tmp_path):
         if text
     )
     assert got == want
+
+
+def test_text_is_not_stored_and_other_splits_are_noticed(spark, tmp_path):
+    (tmp_path / "landing" / "drop_00").mkdir(parents=True)
+    (tmp_path / "landing" / "drop_00" / "long.csv").write_text("".join(f"{i}," + "x" * 1000 + "\n" for i in range(5000)))
+    shared_root(spark)
+    stored = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(spark.sparkContext.getCheckpointDir())
+    fs = stored.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    before = fs.getContentSummary(stored).getLength()
+    lines = landed_lines(spark, str(tmp_path / "landing"))
+    assert lines.selectExpr("max(line_no)").first()[0] == 5000
+    assert fs.getContentSummary(stored).getLength() - before < 100_000  # the file has 5 MB
+
+    prior = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        with pytest.raises(Exception, match="other splits"):
+            lines.selectExpr("max(line_no)").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", prior)
