@@ -8,7 +8,9 @@ a small table of labelled addresses.  Everything is a DataFrame operation.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Mapping
+from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml import Pipeline
@@ -24,17 +26,8 @@ from nodflow.sources.tables import read_table
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 BUCKETS = 1 << 14
 
-#: The small labelled table: made-up sites of the kinds to block and of common harmless kinds.
-BLOCKED_SITES = """casino-bonus online-casino casino-royal poker-night slots-win win-prizes big-win free-bets sports-bets
-bets-today cheap-pills pills-shop diet-pills cheap-meds cheap-watches adult-video adult-chat adult-dates xxx-clips
-sex-cams ads-server ads-click click-track track-pixel spam-links link-farm seo-farm free-prizes payday-loans
-free-money""".split()
-ALLOWED_SITES = """library university museum weather cooking gardening history science school travel recipes news-daily
-city-council hospital music-school astronomy chess-club railway bookshop theatre football-club physics biology
-language-notes mountain-guide river-maps open-data photo-diary bakery orchestra philosophy woodwork cycling
-kindergarten archive dictionary economics painting sailing beekeeping geology literature architecture chemistry
-volunteers village-life translation handcraft engineering mathematics parliament statistics grammar essays
-journal forest-walks observatory pottery""".split()
+#: Labelled addresses: gambling, pills, adult sites, advertising, loans, fakes, phishing and spam against ordinary sites.
+LABELLED_FILE = Path(__file__).with_name("labelled_addresses.csv")
 
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -53,7 +46,8 @@ def fitting_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Column
         found = F.struct(F.lit(len(rule)).alias("length"), F.lit(rule).alias("rule"), F.lit(verdict).alias("verdict"))
         return F.when(on_host & path.startswith(slash + start), found)
 
-    return F.array_max(F.array(*(fit(r, v) for r, v in rules.items())))
+    fits = F.array(*(fit(r, v) for r, v in rules.items()))
+    return F.array_max(fits.cast("array<struct<length: int, rule: string, verdict: string>>"))  # typed without rules, too
 
 
 def ngrams(host: Column, path: Column) -> Column:
@@ -95,13 +89,9 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: Mapping[str, str] =
 
 
 def labelled_addresses(spark: SparkSession) -> DataFrame:
-    """The labelled sites as addresses, with hosts, endings and paths alike for both labels."""
-    rows = [
-        (f"https://{front}{site}.example.{end}/{path}", blocked)
-        for blocked, sites in ((1, BLOCKED_SITES), (0, ALLOWED_SITES))
-        for site in sites
-        for front, end, path in (("www.", "com", "en/1"), ("", "org", "de/2.html"), ("m.", "net", "fr/3/"))
-    ]
+    """The addresses of LABELLED_FILE with their labels."""
+    with LABELLED_FILE.open(encoding="utf-8", newline="") as file:
+        rows = [(r["url"], int(r["blocked"])) for r in csv.DictReader(file)]
     return spark.createDataFrame(rows, "url string, blocked int")
 
 
