@@ -83,11 +83,15 @@ def file_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def accepted_records(lines: DataFrame, max_broadcast_files: int = 200_000) -> DataFrame:
-    """Typed records of every loadable file: source_file, file_line and the 109 feed fields."""
-    verdicts = validate_feed_files(lines).where("loadable").select("file_path")
+def accepted_records(lines: DataFrame, max_broadcast_files: int = 200_000, verdicts: DataFrame | None = None) -> DataFrame:
+    """Typed records of every loadable file: source_file, file_line and the 109 feed fields.
+
+    Verdicts parse every line.  A job that has them already, stored, passes them on
+    (``verdicts``, as ``validate_feed_files`` returns them; other files in them play no part).
+    """
+    loadable = (validate_feed_files(lines) if verdicts is None else verdicts).where("loadable").select("file_path")
     data = lines.where((F.col("line_no") > 1) & matches_feed_name(F.col("file_path")))
-    return file_records(join_small(data, verdicts, "file_path", "left_semi", max_broadcast_files))
+    return file_records(join_small(data, loadable, "file_path", "left_semi", max_broadcast_files))
 
 
 def retention_report(landed: DataFrame, as_of, days: int = 90) -> DataFrame:

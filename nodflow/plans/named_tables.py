@@ -88,9 +88,9 @@ def replace_records(spark: SparkSession, warehouse: str, records: DataFrame, ing
     publish(spark, warehouse, {RAW: Table(_write_raw(ingest_layout(records, ingest_date), warehouse)), REJECTED: Table()})
 
 
-def report_rejected(spark: SparkSession, warehouse: str, lines: DataFrame, load_day: dt.date) -> None:
-    """Add the landed feed files that can't load to ``rejected_files``."""
-    bad = validate_feed_files(lines).where("matches AND NOT loadable")
+def report_rejected(spark: SparkSession, warehouse: str, verdicts: DataFrame, load_day: dt.date) -> None:
+    """Add the landed feed files that can't load, by the verdicts of ``validate_feed_files``, to ``rejected_files``."""
+    bad = verdicts.where("matches AND NOT loadable")
     rows = bad.select("file_path", "bad_lines", "first_bad_line", F.lit(load_day).alias("load_day"))
     parts = write_parts(rows, warehouse, REJECTED)
     publish(spark, warehouse, {REJECTED: Table(live(spark, warehouse).get(REJECTED, Table()).parts + parts)})
@@ -179,15 +179,18 @@ def bootstrap(spark: SparkSession, warehouse: str, lines: DataFrame, cutover: dt
     earlier run stored.  After either phase all marts are rebuilt; returns what each
     relation then held, one row for each phase and relation.  Rejected files are in ``rejected_files``.
     """
+    shared_root(spark)
+    verdicts = validate_feed_files(lines).checkpoint(eager=True)
     dated = lines.withColumn("day", feed_file_date(F.col("file_path")))
     early = dated.where(F.col("day").isNull() | (F.col("day") < F.lit(cutover))).select(*lines.columns)
-    replace_records(spark, warehouse, accepted_records(early), ingest_date)
-    report_rejected(spark, warehouse, lines, ingest_date)
+    replace_records(spark, warehouse, accepted_records(early, verdicts=verdicts), ingest_date)
+    report_rejected(spark, warehouse, verdicts, ingest_date)
     refresh_marts(spark, warehouse)
     counts = summary(spark, warehouse, "backfill")
     late = dated.where(F.col("day") >= F.lit(cutover))
     for row in late.select("day").distinct().orderBy("day").collect():
-        append_records(spark, warehouse, accepted_records(late.where(F.col("day") == F.lit(row.day)).select(*lines.columns)), ingest_date)
+        landed = late.where(F.col("day") == F.lit(row.day)).select(*lines.columns)
+        append_records(spark, warehouse, accepted_records(landed, verdicts=verdicts), ingest_date)
     refresh_marts(spark, warehouse)
     return counts.union(summary(spark, warehouse, "daily"))
 
@@ -236,7 +239,7 @@ def restate_resent_files(spark: SparkSession, warehouse: str, lines: DataFrame,
     after = _fingerprints(records, "after")
     changed = files.join(before, "source_file", "left").join(after, "source_file", "left").where("NOT before <=> after").select("source_file").checkpoint(eager=True)
     if not verdicts.where("NOT loadable").isEmpty():
-        report_rejected(spark, warehouse, resent, ingest_date)
+        report_rejected(spark, warehouse, verdicts, ingest_date)
     if not changed.isEmpty():
         replace_files(spark, warehouse, changed, ingest_layout(join_small(records, changed, "source_file", "left_semi", max_files), ingest_date))
     if live(spark, warehouse).get(CITY, Table()).sources != live(spark, warehouse)[RAW].parts:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from nodflow.operators.landing import accepted_records, file_records, validate_feed_files
 from nodflow.schema import FEED_FILE_GLOB, FEED_FILE_PREFIX
+from nodflow.session import shared_root
 from nodflow.sources.feed_lines import landed_lines
 from nodflow.sources.tables import RAW_COLUMNS
 
@@ -95,12 +96,14 @@ def checked_records(lines: DataFrame, on_rejected: Callable[[DataFrame], None] |
     files are left out instead, and it receives the table of them (as
     ``validate_feed_files`` describes them) to store or report.
     """
-    rejected = validate_feed_files(lines).where(F.col("matches") & ~F.col("loadable"))
+    shared_root(lines.sparkSession)
+    verdicts = validate_feed_files(lines).checkpoint(eager=True)
+    rejected = verdicts.where(F.col("matches") & ~F.col("loadable"))
     if on_rejected:
         on_rejected(rejected)
     elif bad := rejected.limit(1).collect():
         raise ValueError(f"feed file {bad[0]['file_path']} has a bad line at {bad[0]['first_bad_line']}")
-    return accepted_records(lines)
+    return accepted_records(lines, verdicts=verdicts)
 
 
 def scan_history(

@@ -133,8 +133,9 @@ def load_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = _over_history(spark, data_dir, "backfill")
     lines = landed_lines(spark, data_dir)
-    named_tables.replace_records(spark, warehouse, landing.accepted_records(lines), LOAD_DAY)
-    named_tables.report_rejected(spark, warehouse, lines, LOAD_DAY)
+    verdicts = landing.validate_feed_files(lines).checkpoint(eager=True)
+    named_tables.replace_records(spark, warehouse, landing.accepted_records(lines, verdicts=verdicts), LOAD_DAY)
+    named_tables.report_rejected(spark, warehouse, verdicts, LOAD_DAY)
     return named_tables.read(spark, warehouse, named_tables.RAW)
 
 

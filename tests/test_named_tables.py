@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nodflow.operators import landing, marts, staging
-from nodflow.plans import named_tables, snapshots
+from nodflow.plans import named_tables, raw_table, snapshots
 from nodflow.plans.landing import landed_lines
 from nodflow.schema import FEED_FIELDS
 from nodflow.sources.tables import RAW_COLUMNS, table_path
@@ -170,3 +170,17 @@ def test_weeks_equal_the_mart_over_the_raw_table(spark, tmp_path):
     named_tables.merge_weeks(spark, wh)
     got = [tuple(r) for r in named_tables.read(spark, wh, "mart_nods_by_county_week").collect()]
     assert rows_equal(got, [tuple(r) for r in expected_weeks(golden_raw(spark)).collect()])[0]
+
+
+def test_loads_judge_the_landed_files_once(spark, tmp_path, monkeypatch):
+    judged, validate = [], landing.validate_feed_files
+    for module in (landing, named_tables, raw_table):
+        monkeypatch.setattr(module, "validate_feed_files", lambda lines: judged.append(lines) or validate(lines))
+    lines = landed(spark, {FILE: [("1", "03/30/26", 50)], OTHER: [("2", "04/01/26", "N/A")], "drop_01/RETRAN_NODs_2026-04-01.csv": [("3", "04/01/26", 60)]})
+    named_tables.bootstrap(spark, str(tmp_path / "wh"), lines, dt.date(2026, 4, 1), DAY)
+    assert len(judged) == 1
+    assert sorted(r.APN for r in named_tables.read(spark, str(tmp_path / "wh"), named_tables.RAW).collect()) == ["1", "3"]
+    rejected = []
+    records = raw_table.checked_records(lines, lambda bad: rejected.extend(bad.collect()))
+    assert len(judged) == 2 and [r.file_path for r in rejected] == [OTHER]
+    assert sorted(r.APN for r in records.collect()) == ["1", "3"]
